@@ -1,0 +1,136 @@
+"""Tables that jobs write: versioned Parquet folders with a commit log.
+
+There is no table format with MERGE in this deployment, and Spark cannot
+overwrite a folder it is reading. So a table is a folder holding:
+
+* ``data/v=<version>/_part=<part>/``: Parquet written once per version,
+  split by part (a part is a slice of the table, such as one disease);
+* ``commits/``: one small JSON file per commit listing, for every part, the
+  version folder that is current after that commit.
+
+A write goes to a fresh version folder first and becomes visible only when
+its commit file lands, so a job stopped mid-write leaves nothing visible and
+can simply run again. Unchanged parts are never rewritten: a commit points
+at their previous folders. This assumes one writer per table at a time.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+ALL = "all"
+NULL_PART = "null"
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType(), False),
+        T.StructField("commit_id", T.StringType(), False),
+        T.StructField("part", T.StringType(), False),
+        T.StructField("location", T.StringType(), True),
+        T.StructField("committed_at", T.TimestampNTZType(), True),
+    ]
+)
+
+
+class VersionedTable:
+    """A table whose writes are whole-part replacements made visible by a
+    commit record."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_column: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.part_column = part_column
+
+    # -- reading -------------------------------------------------------------
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits")
+        except AnalysisException:
+            return None
+
+    def current_parts(self) -> dict[str, str]:
+        """Part name -> location of the latest commit (empty if none)."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        latest = commits.agg(F.max(F.struct("seq", "commit_id")).alias("m")).collect()[0]["m"]
+        if latest is None:
+            return {}
+        rows = commits.filter((F.col("seq") == latest["seq"]) & (F.col("commit_id") == latest["commit_id"]))
+        return {r["part"]: r["location"] for r in rows.collect() if r["location"]}
+
+    def exists(self) -> bool:
+        return self._commits() is not None and bool(self.current_parts())
+
+    def read(self) -> DataFrame:
+        """The table as of its latest commit; empty with the schema if none."""
+        locations = sorted(self.current_parts().values())
+        if not locations:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*locations)
+
+    # -- writing -------------------------------------------------------------
+
+    def _next_seq(self) -> int:
+        commits = self._commits()
+        if commits is None:
+            return 1
+        top = commits.agg(F.max("seq")).collect()[0][0]
+        return (top or 0) + 1
+
+    def write_version(self, df: DataFrame) -> dict[str, str]:
+        """Write ``df`` once to a fresh version folder, split by part.
+
+        Returns part name -> location; nothing is visible until committed.
+        Each part's folder keeps the part column as data, so reading one part
+        folder alone gives every column.
+        """
+        location = f"{self.root}/data/v={uuid.uuid4().hex}"
+        out = df.select(*self.schema.fieldNames())
+        if self.part_column is None:
+            out.write.mode("errorifexists").parquet(location)
+            return {ALL: location}
+        out.withColumn("_part", F.col(self.part_column)).write.partitionBy("_part").mode("errorifexists").parquet(
+            location
+        )
+        written = self.spark.read.parquet(location).select("_part").distinct().collect()
+        return {
+            (NULL_PART if r[0] is None else str(r[0])): f"{location}/_part="
+            + (HIVE_NULL if r[0] is None else str(r[0]))
+            for r in written
+        }
+
+    def commit(self, written: dict[str, str | None], replace_all: bool = False) -> None:
+        """Make written parts current. Parts not named keep their location,
+        unless ``replace_all`` drops them. A ``None`` location drops a part."""
+        parts = {} if replace_all else self.current_parts()
+        parts.update(written)
+        seq = self._next_seq()
+        commit_id = uuid.uuid4().hex
+        now = dt.datetime.now().replace(microsecond=0)
+        rows = [(seq, commit_id, p, loc, now) for p, loc in sorted(parts.items()) if loc]
+        if not rows:
+            rows = [(seq, commit_id, ALL, None, now)]
+        record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        record.write.mode("append").json(f"{self.root}/commits")
+
+    def overwrite(self, df: DataFrame) -> None:
+        """Replace the whole table with ``df``."""
+        self.commit(self.write_version(df), replace_all=True)
+
+    def replace_parts(self, df: DataFrame, parts: list[str]) -> None:
+        """Replace the named parts with ``df``, which holds only their rows.
+
+        A named part without rows in ``df`` becomes empty.
+        """
+        written = self.write_version(df)
+        self.commit({p: written.get(p) for p in parts} | written)
