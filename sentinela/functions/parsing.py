@@ -8,15 +8,20 @@ exactly 30 fields and each non-empty field parses as its column's type.
 Empty fields are null. Integers are an optional sign and digits (so ``NA``
 and ``2.0`` are rejected); floats are decimal numbers with an optional
 exponent, rounded to the nearest 32-bit value; dates are ``yyyy-mm-dd``.
+
+The parse runs as successive projections (split once, then pick fields,
+then type them, then judge the line), each referencing the previous one's
+columns, so the optimizer keeps every step computed once per row instead of
+inlining the split into each of the 30 columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentinela.schemas import FACT_COLUMNS
+from sentinela.schemas import FACT_COLUMNS, FACT_NAMES
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -38,24 +43,60 @@ def typed_field(raw: Column, dtype: T.DataType) -> Column:
     return F.when(raw.rlike(pattern), raw.try_cast(dtype))
 
 
-def parse_fact_line(line: Column) -> Column:
-    """Parse one data line into a struct.
+def _field_ok(f: Column, code: Column) -> Column:
+    """Whether field text ``f`` is empty or parses as type ``code``."""
+    return (f == F.lit("")) | (
+        F.when(code == F.lit("i"), f.rlike(INT_PATTERN) & f.try_cast("int").isNotNull())
+        .when(code == F.lit("l"), f.rlike(INT_PATTERN) & f.try_cast("bigint").isNotNull())
+        .when(code == F.lit("f"), f.rlike(FLOAT_PATTERN) & f.try_cast("float").isNotNull())
+        .when(code == F.lit("d"), f.rlike(DATE_PATTERN) & f.try_cast("date").isNotNull())
+        .otherwise(F.lit(True))
+    )
+
+
+def _type_code(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.IntegerType):
+        return "i"
+    if isinstance(dtype, T.LongType):
+        return "l"
+    if isinstance(dtype, T.FloatType):
+        return "f"
+    if isinstance(dtype, T.DateType):
+        return "d"
+    return "s"
+
+
+# One type code per declared column, in column order.
+TYPE_CODES = tuple(_type_code(t) for _, t in FACT_COLUMNS)
+
+
+def parse_fact_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``ok``, ``reason`` and the 30 typed columns parsed from ``line``.
+
+    ``reason`` is null for a well-formed line, ``'fields'`` when it does not
+    have exactly 30 fields, else ``'value'``. Typed columns hold each
+    field's value when it parses (null otherwise); consumers keep ``ok``
+    rows. Other columns of ``df`` are kept.
 
-    The struct holds ``n_fields``, ``ok`` (well formed), ``reason`` (null,
-    ``'fields'`` or ``'value'``) and the 30 typed columns; typed columns are
-    null unless the line is well formed.
+    The validity test is one expression over the split line (``forall`` of
+    the fields zipped with their type codes), so when the optimizer copies it
+    into later filters and joins it stays small.
     """
-    fields = F.split(line, ",", -1)
-    n_fields = F.size(fields)
-    raws = [F.try_element_at(fields, F.lit(i + 1)) for i in range(N_FIELDS)]
-    typed = [typed_field(r, t) for r, (_, t) in zip(raws, FACT_COLUMNS)]
-    bad_values = [(r != F.lit("")) & v.isNull() for r, v in zip(raws, typed)]
-    any_bad = bad_values[0]
-    for b in bad_values[1:]:
-        any_bad = any_bad | b
-    right_count = n_fields == F.lit(N_FIELDS)
-    ok = right_count & ~any_bad
-    reason = F.when(~right_count, F.lit("fields")).when(any_bad, F.lit("value"))
-    members = [n_fields.alias("n_fields"), ok.alias("ok"), reason.alias("reason")]
-    members += [F.when(ok, v).alias(name) for v, (name, _) in zip(typed, FACT_COLUMNS)]
-    return F.struct(*members)
+    keep = list(df.columns)
+    codes = F.array(*[F.lit(c) for c in TYPE_CODES])
+    s1 = df.select(*keep, F.split(F.col(line), ",", -1).alias("_fields"))
+    s2 = s1.select(
+        *keep,
+        (F.size("_fields") == F.lit(N_FIELDS)).alias("_count_ok"),
+        F.forall(F.zip_with("_fields", codes, _field_ok), lambda ok: ok).alias("_values_ok"),
+        *[
+            typed_field(F.try_element_at("_fields", F.lit(i + 1)), t).alias(name)
+            for i, (name, t) in enumerate(FACT_COLUMNS)
+        ],
+    )
+    return s2.select(
+        *keep,
+        (F.col("_count_ok") & F.col("_values_ok")).alias("ok"),
+        F.when(~F.col("_count_ok"), F.lit("fields")).when(~F.col("_values_ok"), F.lit("value")).alias("reason"),
+        *FACT_NAMES,
+    )

@@ -10,8 +10,7 @@ Nothing here concatenates a file in one task: a single hot file may hold a
 large share of all writes. Line numbers come from a prefix sum of LF counts,
 computed in two levels (within hourly segments of a file, then across the
 segments), so no task ever holds more than one segment of one file. Only
-fragments that touch a chunk boundary are regrouped by line; lines wholly
-inside one chunk never leave their partition after the scan.
+then fragments regroup by line, so a line spanning writes is joined whole.
 """
 
 from __future__ import annotations
@@ -20,15 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.keys import path_disease
-from sentinela.functions.parsing import parse_fact_line
+from sentinela.functions.parsing import parse_fact_lines
 from sentinela.schemas import FACT_NAMES
 
 APPEND_COLUMNS = ("append_id", "path", "appended_at", "chunk")
 
 
 def strip_trailing_cr(text: Column) -> Column:
-    """Drop one trailing CR from ``text``."""
-    return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    """Drop one trailing CR from ``text`` (``\\z`` anchors at the very end)."""
+    return F.regexp_replace(text, "\r\\z", "")
 
 
 def _segment(ts: Column) -> Column:
@@ -85,38 +84,41 @@ def raw_lines(appends: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
     pieces = pieces.withColumn("line_no", (F.col("lf_before") + F.col("k") + 1).cast("int"))
 
-    inner = (F.col("k") > 0) & (F.col("k") < F.col("n_lf"))
-    whole = pieces.filter(inner).select(
-        "path", "line_no", F.col("frag").alias("line"), F.col("appended_at").alias("line_at")
-    )
-
-    # Fragments at a chunk boundary may belong to a line spanning writes.
-    # Empty fragments add no text, so only non-empty ones are regrouped.
-    edge = pieces.filter(~inner & (F.length("frag") > 0))
-    joined = edge.groupBy("path", "line_no").agg(
+    # A line may span writes, so fragments regroup by (path, line_no). Empty
+    # fragments add no text and are dropped first. One grouping pass over all
+    # fragments keeps the plan a single pipeline: splitting off the lines
+    # wholly inside one write would make Spark scan and window the raw text
+    # twice, which costs more than regrouping those lines.
+    frags = pieces.filter(F.length("frag") > 0)
+    lines = frags.groupBy("path", "line_no").agg(
         F.sort_array(F.collect_list(F.struct("appended_at", "append_id", "frag"))).alias("parts")
     )
-    joined = joined.select(
+    lines = lines.select(
         "path",
         "line_no",
         F.array_join(F.transform("parts", lambda p: p["frag"]), "").alias("line"),
         F.element_at("parts", -1)["appended_at"].alias("line_at"),
     )
-    lines = whole.unionByName(joined).withColumn("line", strip_trailing_cr(F.col("line")))
+    lines = lines.withColumn("line", strip_trailing_cr(F.col("line")))
     if not keep_empty:
         lines = lines.filter(F.length("line") > 0)
     return lines
 
 
 def file_headers(appends: DataFrame) -> DataFrame:
-    """``path`` and ``header`` (text before the first LF, trailing CR dropped).
+    """``path`` and ``header``: the text before a file's first LF, trailing
+    CR dropped (empty when the file starts with LF).
 
-    Only the first non-empty write of each file can hold the header's start,
-    but a header may continue into later writes, so this reuses the line
-    reconstruction restricted to line 1.
+    Only writes with no LF before them hold header text, so after the offset
+    pass each file contributes its first writes up to the first LF.
     """
-    lines = raw_lines(appends, keep_empty=True)
-    return lines.filter(F.col("line_no") == 1).select("path", F.col("line").alias("header"))
+    a = chunk_offsets(appends).filter(F.col("lf_before") == 0)
+    head = F.when(F.col("n_lf") > 0, F.substring_index("chunk", "\n", 1)).otherwise(F.col("chunk"))
+    parts = a.groupBy("path").agg(
+        F.sort_array(F.collect_list(F.struct("appended_at", "append_id", head.alias("text")))).alias("parts")
+    )
+    header = F.array_join(F.transform("parts", lambda p: p["text"]), "")
+    return parts.select("path", strip_trailing_cr(header).alias("header"))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -126,16 +128,16 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     parse struct's fields: ``ok``, ``reason`` and the 30 typed columns, plus
     ``disease`` taken from the path.
     """
-    data = lines.filter(F.col("line_no") > 1)
-    p = data.withColumn("_p", parse_fact_line(F.col("line")))
+    data = lines.filter(F.col("line_no") > 1).select("path", "line_no", "line", "line_at")
+    p = parse_fact_lines(data)
     return p.select(
         "path",
         "line_no",
         "line",
         "line_at",
-        F.col("_p.ok").alias("ok"),
-        F.col("_p.reason").alias("reason"),
-        *[F.col("_p")[n].alias(n) for n in FACT_NAMES],
+        "ok",
+        "reason",
+        *FACT_NAMES,
         path_disease(F.col("path")).alias("disease"),
     )
 
