@@ -10,18 +10,24 @@ DataFrame work over the recorded answers.
 
 from __future__ import annotations
 
+import sys
 import datetime as dt
 import time
 from collections.abc import Iterator
 from urllib.parse import urlencode
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.schemas import RESPONSE_SCHEMA
 from sentinela.sources.raw_zone import strip_trailing_cr
 
+# Functions of this module run in Python workers; pickling them by value
+# means executors need only PySpark, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PARAM_COLUMNS = ("geocode", "disease", "format", "ew_start", "ew_end", "ey_start", "ey_end")
 
 

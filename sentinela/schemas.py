@@ -121,3 +121,13 @@ LANDED_LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType(), True),
     ]
 )
+
+# The raw zone as an append log: every write made into a raw file.
+APPEND_SCHEMA = T.StructType(
+    [
+        T.StructField("append_id", T.LongType(), True),
+        T.StructField("path", T.StringType(), True),
+        T.StructField("appended_at", T.TimestampNTZType(), True),
+        T.StructField("chunk", T.StringType(), True),
+    ]
+)
