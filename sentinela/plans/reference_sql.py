@@ -29,8 +29,17 @@ def statement(name: str) -> str:
     return _expand((SQL_DIR / f"{name}.sql").read_text())
 
 
+def _is_statement(text: str) -> bool:
+    """Whole statements start with WITH or SELECT; fragments are CTE lists."""
+    body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+    return body.lstrip().upper().startswith(("WITH", "SELECT"))
+
+
 def statements() -> dict[str, str]:
-    """Every job with a SQL statement (fragments start with ``_`` or are included)."""
-    names = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-    fragments = {"raw_rows", "raw_parsed"}
-    return {n: statement(n) for n in names if n not in fragments and not n.startswith("_")}
+    """Every job with a SQL statement, by job name."""
+    out = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        text = path.read_text()
+        if _is_statement(text):
+            out[path.stem] = _expand(text)
+    return out

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 PREAMBLE_LINES = 6
 HEADER_LINE = PREAMBLE_LINES + 1
 
-# Split on ';' only where an even number of quotes follows, i.e. outside quotes.
-FIELD_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands in for a ';' inside quotes while a line is split into fields.
+_HIDDEN_SEP = "\u0001"
 
 
 def report_lines_from_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -40,8 +40,19 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the ``;``-separated fields of a report line (quotes kept)."""
-    return F.split(line, FIELD_SPLIT, -1)
+    """Array of the ``;``-separated fields of a report line (quotes kept).
+
+    Reading left to right, every double quote toggles "inside quotes"; a
+    ``;`` inside quotes belongs to its field. The line is cut at quotes, the
+    ``;`` of the inside pieces (odd positions) are hidden, the line is split
+    at the remaining ``;`` and the hidden ones are restored.
+    """
+    pieces = F.split(line, '"', -1)
+    hidden = F.transform(
+        pieces, lambda x, i: F.when(i % 2 == 1, F.regexp_replace(x, ";", _HIDDEN_SEP)).otherwise(x)
+    )
+    fields = F.split(F.array_join(hidden, '"'), ";", -1)
+    return F.transform(fields, lambda f: F.regexp_replace(f, _HIDDEN_SEP, ";"))
 
 
 def report_records(lines: DataFrame) -> DataFrame:
