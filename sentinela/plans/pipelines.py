@@ -140,6 +140,16 @@ def load_municipality_dimension(spark: SparkSession, tables_dir: str) -> DataFra
     return dim.read()
 
 
+def merge_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the progress proposed by the recorded answers into the cursors,
+    written once as a new cursor table; keys only move forwards."""
+    ctx = RunContext.of(spark, tables_dir)
+    table = cursor_table(spark, ctx.workspace_folder("cursors"))
+    merged = M.merge_cursors(ctx.latest_cursors(), FE.reduce_progress(ctx.responses), ctx.now)
+    table.overwrite(merged)
+    return table.read()
+
+
 def collect_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One collection run from the stored cursors; the cursor table after it."""
     ctx = RunContext.of(spark, tables_dir)
