@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.plans.context import RunContext
-from sentinela.plans.ingestion import quarantine_table
 from sentinela.plans.pipelines import seeded_cursors
 from sentinela.schemas import APPEND_SCHEMA, RESPONSE_SCHEMA
 from sentinela.sources import landing as L
@@ -43,14 +42,11 @@ def cursor_progress_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the raw zone, read as a stream of writes, into the stored facts."""
     ctx = RunContext.of(spark, tables_dir)
-    facts = SJ.stream_facts_table(spark, ctx.workspace_folder("facts"))
-    SJ.seed_stream_facts(facts, ctx.facts)
-    quarantine = quarantine_table(spark, ctx.workspace_folder("quarantine"))
+    tables = SJ.StreamTables.create(spark, ctx.workspace_folder("stream"), ctx.facts)
     SJ.ingest_stream(
         _table_stream(ctx, TB.APPENDS, APPEND_SCHEMA),
         lambda: ctx.appends,
-        facts,
-        quarantine,
+        tables,
         ctx.workspace_folder("checkpoint"),
     )
-    return SJ.stream_facts_view(facts)
+    return SJ.stream_facts_view(tables)

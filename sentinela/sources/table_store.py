@@ -102,7 +102,8 @@ class VersionedTable:
         out.withColumn("_part", F.col(self.part_column)).write.partitionBy("_part").mode("errorifexists").parquet(
             location
         )
-        written = self.spark.read.parquet(location).select("_part").distinct().collect()
+        with_part = T.StructType(list(self.schema.fields) + [T.StructField("_part", T.StringType())])
+        written = self.spark.read.schema(with_part).parquet(location).select("_part").distinct().collect()
         return {
             (NULL_PART if r[0] is None else str(r[0])): f"{location}/_part="
             + (HIVE_NULL if r[0] is None else str(r[0]))

@@ -8,10 +8,12 @@
   run's state is dropped once the event-time watermark passes its day. Each
   micro-batch's proposals are merged into the cursor table, which never
   moves backwards.
-* Ingestion re-reads the raw files a micro-batch touched, parses them and
-  merges the newest row per key into the facts table. The table keeps each
-  row's lineage (model version, origin, landing time, line), so the winner
-  of a key never depends on batch boundaries or arrival order.
+* Ingestion re-reads the raw files a micro-batch touched, keeps their
+  parsed rows (replacing those of earlier batches) and recomputes only the
+  keys whose rows changed, from those rows and the facts the stream started
+  from. The winner of a key therefore never depends on batch boundaries or
+  arrival order, and a line completed by a later write replaces the partial
+  line an earlier batch saw.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import sys
 import datetime as dt
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -39,15 +42,6 @@ from sentinela.sources.table_store import VersionedTable
 # means executors need only PySpark, not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINEAGE = T.StructType(
-    [
-        T.StructField("_origin", T.IntegerType()),
-        T.StructField("_line_at", T.TimestampNTZType()),
-        T.StructField("_line_no", T.IntegerType()),
-        T.StructField("_path", T.StringType()),
-    ]
-)
-STREAM_FACTS_SCHEMA = T.StructType(list(FACTS_TABLE_SCHEMA.fields) + list(LINEAGE.fields))
 FACT_OUTPUT = (*FACT_NAMES, "disease")
 
 
@@ -188,84 +182,112 @@ def cursor_progress_stream(responses: DataFrame, cursors: VersionedTable, checkp
 
 # ingestion --------------------------------------------------------------------------
 
+RAW_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line_at", T.TimestampNTZType()),
+    ]
+    + list(FACTS_TABLE_SCHEMA.fields)
+)
+
 
-def stream_facts_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, STREAM_FACTS_SCHEMA, part_column="disease")
+@dataclass
+class StreamTables:
+    """What a streaming ingest maintains, all under one folder.
 
+    ``base`` holds the facts as they were when the stream started, ``rows``
+    the well-formed rows of every raw file seen so far (a file's rows are
+    replaced whenever the file changes), ``facts`` the current facts and
+    ``quarantine`` the rejected lines of every file seen.
+    """
 
-def seed_stream_facts(table: VersionedTable, facts: DataFrame) -> None:
-    """Start the stream's table from stored facts (origin 0, no lineage)."""
-    table.overwrite(
-        facts.select(
-            *FACT_OUTPUT,
-            F.lit(0).alias("_origin"),
-            F.lit(None).cast("timestamp_ntz").alias("_line_at"),
-            F.lit(None).cast("int").alias("_line_no"),
-            F.lit(None).cast("string").alias("_path"),
+    base: VersionedTable
+    rows: VersionedTable
+    facts: VersionedTable
+    quarantine: VersionedTable
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, facts: DataFrame) -> "StreamTables":
+        q_schema = T.StructType(
+            [
+                T.StructField("path", T.StringType()),
+                T.StructField("line_no", T.IntegerType()),
+                T.StructField("line", T.StringType()),
+                T.StructField("reason", T.StringType()),
+                T.StructField("disease", T.StringType()),
+            ]
         )
-    )
-
+        t = cls(
+            VersionedTable(spark, f"{root}/base", FACTS_TABLE_SCHEMA, part_column="disease"),
+            VersionedTable(spark, f"{root}/rows", RAW_ROWS_SCHEMA, part_column="disease"),
+            VersionedTable(spark, f"{root}/facts", FACTS_TABLE_SCHEMA, part_column="disease"),
+            VersionedTable(spark, f"{root}/quarantine", q_schema, part_column="disease"),
+        )
+        if not t.base.exists():
+            t.base.overwrite(facts)
+            t.facts.overwrite(t.base.read())
+        return t
 
-def _order(prefix: str = "") -> F.Column:
-    return F.struct(
-        F.col(f"{prefix}versao_modelo"),
-        F.col(f"{prefix}_origin"),
-        F.col(f"{prefix}_line_at"),
-        F.col(f"{prefix}_line_no"),
-        F.col(f"{prefix}_path"),
-    )
 
+def winners_for(keys: DataFrame, rows: DataFrame, base: DataFrame) -> DataFrame:
+    """Facts rows of ``keys`` from the raw rows and the starting facts.
 
-def merge_newest(current: DataFrame, rows: DataFrame) -> DataFrame:
-    """Merge raw rows into a lineage-carrying facts frame: per key, the raw
-    row wins when its (version, origin, landing, line, path) beats the best
-    stored row; then all stored rows of the key are replaced by it, else
-    they stay as they are."""
+    Per key the newest raw row (version, then landing, then line, then
+    path) wins unless a starting row has a newer version; a version tie goes
+    to the raw row. When a starting row wins, all starting rows of the key
+    stay as they were.
+    """
     key = ["disease", "id"]
-    cand = rows.select(
-        *FACT_OUTPUT,
-        F.lit(1).alias("_origin"),
-        F.col("line_at").alias("_line_at"),
-        F.col("line_no").alias("_line_no"),
-        F.col("path").alias("_path"),
+    raw_best = M.latest_per_key(rows.join(keys, key, "left_semi"))
+    base_k = base.join(keys, key, "left_semi")
+    base_v = base_k.groupBy(*key).agg(F.max("versao_modelo").alias("_bv"), F.lit(True).alias("_has"))
+    j = raw_best.join(base_v, key, "left")
+    raw_wins = F.col("_has").isNull() | ~(
+        F.col("_bv").isNotNull() & (F.col("versao_modelo").isNull() | (F.col("versao_modelo") < F.col("_bv")))
     )
-    payload = [c for c in STREAM_FACTS_SCHEMA.fieldNames() if c not in key]
-    best_new = cand.groupBy(*key).agg(F.max(F.struct(_order().alias("o"), *[F.col(c) for c in payload])).alias("b"))
-    best_cur = current.filter(F.col("id").isNotNull()).groupBy(*key).agg(F.max(_order()).alias("cur"))
-    j = best_new.join(best_cur, key, "left")
-    wins = j.filter(F.col("cur").isNull() | (F.col("b.o") > F.col("cur")))
-    winners = wins.select(*key, *[F.col(f"b.{c}").alias(c) for c in payload])
-    kept = current.join(winners.select(*key), key, "left_anti")
-    return kept.unionByName(winners.select(*STREAM_FACTS_SCHEMA.fieldNames()))
-
-
-def ingest_stream(
-    appends: DataFrame, read_all_appends, facts: VersionedTable, quarantine: VersionedTable | None, checkpoint: str
-) -> None:
-    """Ingest an append-log stream into a lineage-carrying facts table.
-
-    ``read_all_appends()`` returns the whole append log as a batch frame; each
-    micro-batch rebuilds the lines of the files it touched from it, so lines
-    spanning writes in different batches come out whole.
+    winners = j.filter(raw_wins).select(*FACT_OUTPUT)
+    kept_base = base_k.join(winners.select(*key), key, "left_anti")
+    return winners.unionByName(kept_base.select(*FACT_OUTPUT))
+
+
+def ingest_stream(appends: DataFrame, read_all_appends, tables: StreamTables, checkpoint: str) -> None:
+    """Ingest an append-log stream into the facts table.
+
+    ``read_all_appends()`` returns the append log as a batch frame. Each
+    micro-batch re-reads the files it touched, so a line spanning writes of
+    different batches comes out whole; it replaces those files' rows and
+    rejects, and recomputes only the keys whose rows changed. The facts then
+    depend on the raw files seen, never on batch boundaries or arrival order.
     """
+    key = ["disease", "id"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("path").distinct()
+        touched = batch.select("path").distinct().checkpoint(eager=True)
         files = read_all_appends().join(touched, "path", "left_semi")
         parsed = parsed_lines(raw_lines(files)).checkpoint(eager=True)
-        if quarantine is not None:
-            bad = parsed.filter(~F.col("ok") | F.col("id").isNull()).select(
-                "path", "line_no", "line", F.coalesce("reason", F.lit("null_id")).alias("reason"), "disease"
-            )
-            old = quarantine.read().join(touched, "path", "left_anti")
-            quarantine.overwrite(old.unionByName(bad).checkpoint(eager=True))
-        kept = parsed.filter(F.col("ok") & F.col("id").isNotNull())
-        diseases = [r[0] for r in kept.select("disease").distinct().collect()]
+        bad = parsed.filter(~F.col("ok") | F.col("id").isNull()).select(
+            "path", "line_no", "line", F.coalesce("reason", F.lit("null_id")).alias("reason"), "disease"
+        )
+        new_rows = parsed.filter(F.col("ok") & F.col("id").isNotNull()).select(*RAW_ROWS_SCHEMA.fieldNames())
+        old_rows = tables.rows.read()
+        old_touched = old_rows.join(touched, "path", "left_semi")
+        affected = old_touched.select(*key).unionByName(new_rows.select(*key)).distinct().checkpoint(eager=True)
+        diseases = sorted({r[0] for r in affected.select("disease").distinct().collect() if r[0] is not None})
+
+        rows_next = old_rows.join(touched, "path", "left_anti").unionByName(new_rows)
+        rows_next = rows_next.filter(F.col("disease").isin(diseases)).checkpoint(eager=True)
+        old_bad = tables.quarantine.read()
+        tables.quarantine.overwrite(old_bad.join(touched, "path", "left_anti").unionByName(bad).checkpoint(eager=True))
         if not diseases:
             return
-        current = facts.read().filter(F.col("disease").isin(diseases))
-        merged = merge_newest(current, kept).checkpoint(eager=True)
-        facts.replace_parts(merged, diseases)
+        tables.rows.replace_parts(rows_next, diseases)
+
+        base = tables.base.read()
+        current = tables.facts.read().filter(F.col("disease").isin(diseases))
+        fresh = winners_for(affected, rows_next, base)
+        facts_next = current.join(affected, key, "left_anti").unionByName(fresh).checkpoint(eager=True)
+        tables.facts.replace_parts(facts_next, diseases)
 
     query = (
         appends.writeStream.option("checkpointLocation", checkpoint)
@@ -276,7 +298,7 @@ def ingest_stream(
     _run(query)
 
 
-def stream_facts_view(table: VersionedTable) -> DataFrame:
-    """The facts columns of a lineage-carrying table."""
-    return table.read().select(*FACT_OUTPUT)
+def stream_facts_view(tables: StreamTables) -> DataFrame:
+    """The current facts of a streaming ingest."""
+    return tables.facts.read().select(*FACT_OUTPUT)
 

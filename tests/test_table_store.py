@@ -1,0 +1,28 @@
+"""Versioned tables: writes are invisible until committed; parts are kept."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import types as T
+
+from sentinela.sources.table_store import VersionedTable
+
+SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+
+
+def rows(table):
+    return sorted((r.k, r.v) for r in table.read().collect())
+
+
+def test_commit_visibility_and_parts(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="store-"), SCHEMA, part_column="k")
+    assert not table.exists() and table.read().count() == 0
+    table.overwrite(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA))
+    assert rows(table) == [("a", 1), ("b", 2)]
+    table.write_version(spark.createDataFrame([("a", 9)], SCHEMA))  # never committed
+    assert rows(table) == [("a", 1), ("b", 2)]
+    table.replace_parts(spark.createDataFrame([("a", 3), ("a", 4)], SCHEMA), ["a"])
+    assert rows(table) == [("a", 3), ("a", 4), ("b", 2)]
+    table.replace_parts(spark.createDataFrame([], SCHEMA), ["b"])
+    assert rows(table) == [("a", 3), ("a", 4)]
