@@ -43,33 +43,6 @@ def typed_field(raw: Column, dtype: T.DataType) -> Column:
     return F.when(raw.rlike(pattern), raw.try_cast(dtype))
 
 
-def _field_ok(f: Column, code: Column) -> Column:
-    """Whether field text ``f`` is empty or parses as type ``code``."""
-    return (f == F.lit("")) | (
-        F.when(code == F.lit("i"), f.rlike(INT_PATTERN) & f.try_cast("int").isNotNull())
-        .when(code == F.lit("l"), f.rlike(INT_PATTERN) & f.try_cast("bigint").isNotNull())
-        .when(code == F.lit("f"), f.rlike(FLOAT_PATTERN) & f.try_cast("float").isNotNull())
-        .when(code == F.lit("d"), f.rlike(DATE_PATTERN) & f.try_cast("date").isNotNull())
-        .otherwise(F.lit(True))
-    )
-
-
-def _type_code(dtype: T.DataType) -> str:
-    if isinstance(dtype, T.IntegerType):
-        return "i"
-    if isinstance(dtype, T.LongType):
-        return "l"
-    if isinstance(dtype, T.FloatType):
-        return "f"
-    if isinstance(dtype, T.DateType):
-        return "d"
-    return "s"
-
-
-# One type code per declared column, in column order.
-TYPE_CODES = tuple(_type_code(t) for _, t in FACT_COLUMNS)
-
-
 def parse_fact_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``ok``, ``reason`` and the 30 typed columns parsed from ``line``.
 
@@ -78,25 +51,32 @@ def parse_fact_lines(df: DataFrame, line: str = "line") -> DataFrame:
     field's value when it parses (null otherwise); consumers keep ``ok``
     rows. Other columns of ``df`` are kept.
 
-    The validity test is one expression over the split line (``forall`` of
-    the fields zipped with their type codes), so when the optimizer copies it
-    into later filters and joins it stays small.
+    The line is split once, each field is typed once (a pattern test guards
+    every cast, so a bad field never raises inside the cast), and a field
+    is bad when it is non-empty but untyped. The parsed record leaves
+    through a one-element generator: filters and joins on ``ok`` or ``id``
+    then stay above the parse instead of being copied into it, so the parse
+    runs once per line whatever the consumer does.
     """
     keep = list(df.columns)
-    codes = F.array(*[F.lit(c) for c in TYPE_CODES])
+    raw = [f"_r{i}" for i in range(N_FIELDS)]
     s1 = df.select(*keep, F.split(F.col(line), ",", -1).alias("_fields"))
     s2 = s1.select(
         *keep,
-        (F.size("_fields") == F.lit(N_FIELDS)).alias("_count_ok"),
-        F.forall(F.zip_with("_fields", codes, _field_ok), lambda ok: ok).alias("_values_ok"),
-        *[
-            typed_field(F.try_element_at("_fields", F.lit(i + 1)), t).alias(name)
-            for i, (name, t) in enumerate(FACT_COLUMNS)
-        ],
+        F.size("_fields").alias("_n"),
+        *[F.try_element_at("_fields", F.lit(i + 1)).alias(raw[i]) for i in range(N_FIELDS)],
     )
-    return s2.select(
+    s3 = s2.select(
         *keep,
-        (F.col("_count_ok") & F.col("_values_ok")).alias("ok"),
-        F.when(~F.col("_count_ok"), F.lit("fields")).when(~F.col("_values_ok"), F.lit("value")).alias("reason"),
-        *FACT_NAMES,
+        "_n",
+        *raw,
+        *[typed_field(F.col(raw[i]), t).alias(name) for i, (name, t) in enumerate(FACT_COLUMNS)],
+    )
+    bad = F.greatest(*[((F.col(raw[i]) != F.lit("")) & F.col(name).isNull()).cast("int") for i, name in enumerate(FACT_NAMES)])
+    count_ok = F.col("_n") == F.lit(N_FIELDS)
+    record = F.struct(
+        (count_ok & (bad == 0)).alias("ok"),
+        F.when(~count_ok, F.lit("fields")).when(bad == 1, F.lit("value")).alias("reason"),
+        *[F.col(name) for name in FACT_NAMES],
     )
+    return s3.select(*keep, F.inline(F.array(record)))

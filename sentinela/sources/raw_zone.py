@@ -43,7 +43,7 @@ def chunk_offsets(appends: DataFrame) -> DataFrame:
     summed per path; the per-path table holds one row per segment only.
     """
     a = appends.select(*APPEND_COLUMNS).withColumn(
-        "n_lf", (F.length("chunk") - F.length(F.regexp_replace("chunk", "\n", ""))).cast("long")
+        "n_lf", (F.size(F.split("chunk", "\n", -1)) - 1).cast("long")
     ).withColumn("seg", _segment(F.col("appended_at")))
 
     in_seg = (
@@ -96,7 +96,7 @@ def raw_lines(appends: DataFrame, keep_empty: bool = False) -> DataFrame:
     lines = lines.select(
         "path",
         "line_no",
-        F.array_join(F.transform("parts", lambda p: p["frag"]), "").alias("line"),
+        F.array_join(F.col("parts.frag"), "").alias("line"),
         F.element_at("parts", -1)["appended_at"].alias("line_at"),
     )
     lines = lines.withColumn("line", strip_trailing_cr(F.col("line")))
@@ -117,7 +117,7 @@ def file_headers(appends: DataFrame) -> DataFrame:
     parts = a.groupBy("path").agg(
         F.sort_array(F.collect_list(F.struct("appended_at", "append_id", head.alias("text")))).alias("parts")
     )
-    header = F.array_join(F.transform("parts", lambda p: p["text"]), "")
+    header = F.array_join(F.col("parts.text"), "")
     return parts.select("path", strip_trailing_cr(header).alias("header"))
 
 

@@ -17,7 +17,9 @@ at their previous folders. This assumes one writer per table at a time.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,28 +50,36 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.part_column = part_column
+        self._cached: tuple[int, dict[str, str]] | None = None
 
     # -- reading -------------------------------------------------------------
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits")
-        except AnalysisException:
-            return None
+    def _state(self) -> tuple[int, dict[str, str]]:
+        """(last commit number, part -> location), read once per table object.
+
+        The commit log is a handful of one-row files, read in one small job;
+        afterwards this object tracks its own commits (one writer per table).
+        """
+        if self._cached is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
+            except AnalysisException:
+                rows = []
+            if not rows:
+                self._cached = (0, {})
+            else:
+                seq, commit_id = max((r["seq"], r["commit_id"]) for r in rows)
+                parts = {r["part"]: r["location"] for r in rows
+                         if r["seq"] == seq and r["commit_id"] == commit_id and r["location"]}
+                self._cached = (seq, parts)
+        return self._cached
 
     def current_parts(self) -> dict[str, str]:
         """Part name -> location of the latest commit (empty if none)."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        latest = commits.agg(F.max(F.struct("seq", "commit_id")).alias("m")).collect()[0]["m"]
-        if latest is None:
-            return {}
-        rows = commits.filter((F.col("seq") == latest["seq"]) & (F.col("commit_id") == latest["commit_id"]))
-        return {r["part"]: r["location"] for r in rows.collect() if r["location"]}
+        return dict(self._state()[1])
 
     def exists(self) -> bool:
-        return self._commits() is not None and bool(self.current_parts())
+        return self._state()[0] > 0
 
     def read(self) -> DataFrame:
         """The table as of its latest commit; empty with the schema if none."""
@@ -80,19 +90,13 @@ class VersionedTable:
 
     # -- writing -------------------------------------------------------------
 
-    def _next_seq(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return 1
-        top = commits.agg(F.max("seq")).collect()[0][0]
-        return (top or 0) + 1
-
     def write_version(self, df: DataFrame) -> dict[str, str]:
         """Write ``df`` once to a fresh version folder, split by part.
 
         Returns part name -> location; nothing is visible until committed.
         Each part's folder keeps the part column as data, so reading one part
-        folder alone gives every column.
+        folder alone gives every column. The parts written are found from the
+        folder's file listing, without another pass over the data.
         """
         location = f"{self.root}/data/v={uuid.uuid4().hex}"
         out = df.select(*self.schema.fieldNames())
@@ -103,26 +107,31 @@ class VersionedTable:
             location
         )
         with_part = T.StructType(list(self.schema.fields) + [T.StructField("_part", T.StringType())])
-        written = self.spark.read.schema(with_part).parquet(location).select("_part").distinct().collect()
-        return {
-            (NULL_PART if r[0] is None else str(r[0])): f"{location}/_part="
-            + (HIVE_NULL if r[0] is None else str(r[0]))
-            for r in written
-        }
+        files = self.spark.read.schema(with_part).parquet(location).inputFiles()
+        found = {}
+        for f in files:
+            match = re.search(r"/_part=([^/]*)/", f)
+            if match:
+                value = unquote(match.group(1))
+                name = NULL_PART if value == HIVE_NULL else value
+                found[name] = f"{location}/_part={match.group(1)}"
+        return found
 
     def commit(self, written: dict[str, str | None], replace_all: bool = False) -> None:
         """Make written parts current. Parts not named keep their location,
         unless ``replace_all`` drops them. A ``None`` location drops a part."""
-        parts = {} if replace_all else self.current_parts()
+        seq, current = self._state()
+        parts = {} if replace_all else dict(current)
         parts.update(written)
-        seq = self._next_seq()
+        parts = {p: loc for p, loc in parts.items() if loc}
         commit_id = uuid.uuid4().hex
         now = dt.datetime.now().replace(microsecond=0)
-        rows = [(seq, commit_id, p, loc, now) for p, loc in sorted(parts.items()) if loc]
+        rows = [(seq + 1, commit_id, p, loc, now) for p, loc in sorted(parts.items())]
         if not rows:
-            rows = [(seq, commit_id, ALL, None, now)]
+            rows = [(seq + 1, commit_id, ALL, None, now)]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.mode("append").json(f"{self.root}/commits")
+        self._cached = (seq + 1, parts)
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
