@@ -59,7 +59,7 @@ def ingest_lines(
     to load. Lines that fail the schema and rows without an id are
     quarantined. Kept rows reduce to one per (disease, id); only diseases
     with kept rows are rewritten, the others keep their current version.
-    Returns the kept-row count per disease.
+    Returns the number of keys loaded per disease.
     """
     parsed = parsed_lines(lines).checkpoint(eager=True)
     if quarantine is not None:
@@ -71,12 +71,11 @@ def ingest_lines(
         quarantine.overwrite(bad)
     kept = parsed.filter(F.col("ok") & F.col("id").isNotNull())
     updates = M.latest_per_key(kept).checkpoint(eager=True)
-    counts = {d: 0 for d in diseases}
-    for row in G.update_counts(updates, diseases).collect():
-        counts[row["disease"]] = row["n"]
-    touched = [d for d, n in counts.items() if n > 0]
-    extra = [r[0] for r in updates.select("disease").distinct().collect() if r[0] not in counts]
-    touched += [d for d in extra if d is not None]
+    per_disease = {
+        r["disease"]: r["n"] for r in updates.groupBy("disease").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    counts = {d: per_disease.get(d, 0) for d in diseases}
+    touched = sorted(d for d, n in per_disease.items() if d is not None and n > 0)
     if touched:
         target = facts.read().filter(F.col("disease").isin(touched))
         facts.replace_parts(M.upsert(target, updates), touched)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.keys import path_disease
 from sentinela.functions.parsing import parse_fact_lines
+from sentinela.operators.joins import broadcast_if_small
 from sentinela.schemas import FACT_NAMES
 
 APPEND_COLUMNS = ("append_id", "path", "appended_at", "chunk")
@@ -35,24 +36,21 @@ def _segment(ts: Column) -> Column:
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(ts)
 
 
-def chunk_offsets(appends: DataFrame) -> DataFrame:
-    """Attach to each write the number of LF characters written before it.
+def lf_offsets(writes: DataFrame) -> DataFrame:
+    """Add ``lf_before``: LF characters in earlier writes of the same path.
 
-    Adds ``lf_before`` (LFs in earlier writes of the same path) and ``n_lf``.
-    The prefix sum runs per (path, hour segment), then segment totals are
-    summed per path; the per-path table holds one row per segment only.
+    ``writes`` has ``path``, ``appended_at``, ``append_id`` and ``n_lf``
+    (other columns ride along). The prefix sum runs per (path, hour
+    segment), then segment totals are summed per path; the per-path table
+    holds one row per segment only, so a hot file spreads over many tasks.
     """
-    a = appends.select(*APPEND_COLUMNS).withColumn(
-        "n_lf", (F.size(F.split("chunk", "\n", -1)) - 1).cast("long")
-    ).withColumn("seg", _segment(F.col("appended_at")))
-
+    a = writes.withColumn("seg", _segment(F.col("appended_at")))
     in_seg = (
         Window.partitionBy("path", "seg")
         .orderBy("appended_at", "append_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     a = a.withColumn("lf_in_seg", F.coalesce(F.sum("n_lf").over(in_seg), F.lit(0)))
-
     seg_totals = a.groupBy("path", "seg").agg(F.sum("n_lf").alias("seg_lf"))
     across = Window.partitionBy("path").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
     seg_offsets = seg_totals.select(
@@ -65,6 +63,17 @@ def chunk_offsets(appends: DataFrame) -> DataFrame:
     )
 
 
+def _lf_count(chunk: Column) -> Column:
+    # Splitting on one plain character takes Java's fast path; a regex
+    # replace would cost several times more over the whole raw zone.
+    return (F.size(F.split(chunk, "\n", -1)) - 1).cast("long")
+
+
+def chunk_offsets(appends: DataFrame) -> DataFrame:
+    """Each write with ``n_lf`` and ``lf_before`` (see ``lf_offsets``)."""
+    return lf_offsets(appends.select(*APPEND_COLUMNS).withColumn("n_lf", _lf_count(F.col("chunk"))))
+
+
 def raw_lines(appends: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Numbered lines of every raw file in an append log.
 
@@ -109,13 +118,19 @@ def file_headers(appends: DataFrame) -> DataFrame:
     """``path`` and ``header``: the text before a file's first LF, trailing
     CR dropped (empty when the file starts with LF).
 
-    Only writes with no LF before them hold header text, so after the offset
-    pass each file contributes its first writes up to the first LF.
+    Only writes with no LF before them hold header text. Their ids come from
+    the offset pass over write metadata alone; then only their text is read
+    back, through a size-checked broadcast semi-join, so the raw text is
+    never shuffled to find one line per file.
     """
-    a = chunk_offsets(appends).filter(F.col("lf_before") == 0)
-    head = F.when(F.col("n_lf") > 0, F.substring_index("chunk", "\n", 1)).otherwise(F.col("chunk"))
-    parts = a.groupBy("path").agg(
-        F.sort_array(F.collect_list(F.struct("appended_at", "append_id", head.alias("text")))).alias("parts")
+    meta = appends.select("append_id", "path", "appended_at", _lf_count(F.col("chunk")).alias("n_lf"))
+    head_ids = lf_offsets(meta).filter(F.col("lf_before") == 0).select("append_id")
+    heads = appends.join(broadcast_if_small(head_ids), "append_id", "left_semi").withColumn(
+        "n_lf", _lf_count(F.col("chunk"))
+    )
+    text = F.when(F.col("n_lf") > 0, F.substring_index("chunk", "\n", 1)).otherwise(F.col("chunk"))
+    parts = heads.groupBy("path").agg(
+        F.sort_array(F.collect_list(F.struct("appended_at", "append_id", text.alias("text")))).alias("parts")
     )
     header = F.array_join(F.col("parts.text"), "")
     return parts.select("path", strip_trailing_cr(header).alias("header"))
