@@ -140,3 +140,24 @@ def expired_files(files: DataFrame, live: list[str], now: dt.datetime, retention
     return files.filter(~referenced & (F.col("modificationTime").cast("timestamp_ntz") < limit)).select(
         "path", F.col("length").alias("size_bytes"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
     )
+
+
+def write_volume(appends: DataFrame) -> DataFrame:
+    """Per disease and landing day: files written, writes, empty writes,
+    non-empty writes without a final LF (the next write of their file glues
+    onto their last record) and bytes written (UTF-8)."""
+    a = appends.select(
+        F.substring_index("path", "/", 1).alias("disease"),
+        F.to_date("appended_at").alias("day"),
+        "path",
+        F.octet_length("chunk").alias("_bytes"),
+        (F.length("chunk") == 0).alias("_empty"),
+        ((F.length("chunk") > 0) & ~F.col("chunk").endswith("\n")).alias("_open"),
+    )
+    return a.groupBy("disease", "day").agg(
+        F.count_distinct("path").alias("n_files"),
+        F.count(F.lit(1)).alias("n_writes"),
+        F.count(F.when(F.col("_empty"), 1)).alias("n_empty"),
+        F.count(F.when(F.col("_open"), 1)).alias("n_unterminated"),
+        F.sum("_bytes").cast("long").alias("size_bytes"),
+    )

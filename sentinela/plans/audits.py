@@ -92,3 +92,8 @@ def expired_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{table.root}/data")
     files = files.select("path", "length", "modificationTime").filter(F.col("path").endswith(".parquet"))
     return A.expired_files(files, list(table.current_parts().values()), ctx.now)
+
+
+def raw_write_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the collector wrote into the raw zone per disease and day."""
+    return A.write_volume(RunContext.of(spark, tables_dir).appends)
