@@ -16,7 +16,9 @@ from sentinela.operators import manifest as MF
 from sentinela.operators import merging as M
 from sentinela.plans.context import RunContext
 from sentinela.schemas import FACT_NAMES, FACTS_TABLE_SCHEMA
-from sentinela.sources.raw_zone import file_headers, parsed_lines
+from sentinela.operators.joins import broadcast_if_small
+from sentinela.sources.landing import landed_raw_lines
+from sentinela.sources.raw_zone import file_headers, parsed_lines, raw_lines
 from sentinela.sources.table_store import VersionedTable
 
 QUARANTINE_COLUMNS = ("path", "line_no", "line", "reason")
@@ -82,12 +84,32 @@ def ingest_lines(
     return counts
 
 
-def ready_lines(ctx: RunContext, lines: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Lines of the files of ready cursors, every landed year up to each
-    cursor's year."""
+def ready_paths(ctx: RunContext, paths: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Paths of the files of ready cursors, every landed year up to each
+    cursor's year, sized for a broadcast when small enough.
+
+    Files are selected before their lines are rebuilt, so unselected writes
+    are never shuffled, and the selection joins by broadcast, not by a
+    shuffle on path that would put a hot file's lines in one task.
+    """
     ready = C.ready_cursors(C.latest_cursors(cursors), ctx.target)
-    manifest = MF.file_manifest(ready, lines.select("path").distinct())
-    return lines.join(manifest.select("path"), "path", "left_semi")
+    return broadcast_if_small(MF.file_manifest(ready, paths.distinct()).select("path"))
+
+
+def ready_lines(
+    ctx: RunContext, appends: DataFrame, cursors: DataFrame, landed: DataFrame | None = None
+) -> DataFrame:
+    """Lines of the ready files of the raw zone: the append log's files and,
+    when given, landed lines (already whole)."""
+    paths = appends.select("path")
+    if landed is not None:
+        landed_lines = landed_raw_lines(landed)
+        paths = paths.unionByName(landed_lines.select("path"))
+    selected = ready_paths(ctx, paths, cursors)
+    lines = raw_lines(appends.join(selected, "path", "left_semi"))
+    if landed is not None:
+        lines = lines.unionByName(landed_lines.join(selected, "path", "left_semi"))
+    return lines
 
 
 # jobs ---------------------------------------------------------------------------
@@ -224,10 +246,7 @@ def ingest_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = RunContext.of(spark, tables_dir)
     facts = seeded_facts(ctx)
     quarantine = quarantine_table(spark, ctx.workspace_folder("quarantine"))
-    from sentinela.sources.raw_zone import raw_lines
-
-    lines = ready_lines(ctx, raw_lines(ctx.appends), ctx.cursors)
-    ingest_lines(lines, facts, quarantine, ctx.diseases)
+    ingest_lines(ready_lines(ctx, ctx.appends, ctx.cursors), facts, quarantine, ctx.diseases)
     return facts.read()
 
 
@@ -235,12 +254,10 @@ def ingest_increment_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy ingest: cursor-year files of legacy-ready cursors, the
     legacy gate, and no dedup before the upsert (duplicates are kept)."""
     ctx = RunContext.of(spark, tables_dir)
-    from sentinela.sources.raw_zone import raw_lines
-
     facts = seeded_facts(ctx)
     manifest = MF.file_manifest_compat(C.ready_cursors_compat(ctx.cursors, *ctx.compat_target))
-    lines = raw_lines(ctx.appends)
-    lines = lines.join(MF.existing_files(manifest, lines.select("path").distinct()), "path", "left_semi")
+    existing = broadcast_if_small(MF.existing_files(manifest, MF.raw_paths(ctx.appends)))
+    lines = raw_lines(ctx.appends.join(existing, "path", "left_semi"))
     rows = parsed_lines(lines).filter("ok")
     updates = G.gate_updates_compat(rows, ctx.cursors, *ctx.compat_target).select(*FACT_NAMES, "disease")
     updates = updates.checkpoint(eager=True)

@@ -26,7 +26,6 @@ from sentinela.plans import ingestion as IN
 from sentinela.plans.context import RunContext
 from sentinela.schemas import CURSOR_SCHEMA, DIMENSION_SCHEMA, RESPONSE_SCHEMA
 from sentinela.sources import landing as L
-from sentinela.sources.raw_zone import raw_lines
 from sentinela.sources.table_store import VersionedTable
 
 
@@ -208,7 +207,7 @@ def weekly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     collect(ctx, cursors, landing, log)
     facts = IN.seeded_facts(ctx)
     quarantine = IN.quarantine_table(spark, ctx.workspace_folder("quarantine"))
-    lines = raw_lines(ctx.appends).unionByName(L.landed_raw_lines(L.read_landed(spark, landing)))
-    IN.ingest_lines(IN.ready_lines(ctx, lines, cursors.read()), facts, quarantine, ctx.diseases)
+    lines = IN.ready_lines(ctx, ctx.appends, cursors.read(), L.read_landed(spark, landing))
+    IN.ingest_lines(lines, facts, quarantine, ctx.diseases)
     return facts.read()
 

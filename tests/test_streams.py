@@ -18,7 +18,6 @@ from sentinela.plans import streams
 from sentinela.plans.context import RunContext
 from sentinela.schemas import APPEND_SCHEMA, RESPONSE_SCHEMA
 from sentinela.sources import landing as L
-from sentinela.sources.raw_zone import raw_lines
 from sentinela.streaming import jobs as SJ
 
 
@@ -89,8 +88,7 @@ def test_batch_ingest_skips_diseases_without_rows(spark):
     ctx = RunContext.of(spark, data_dir("sf0.01"))
     facts = IN.seeded_facts(ctx)
     before = facts.current_parts()
-    zika = raw_lines(ctx.appends.filter(F.col("path").startswith("zika/")))
-    lines = IN.ready_lines(ctx, zika, ctx.cursors)
+    lines = IN.ready_lines(ctx, ctx.appends.filter(F.col("path").startswith("zika/")), ctx.cursors)
     counts = IN.ingest_lines(lines, facts, None, ctx.diseases)
     after = facts.current_parts()
     assert counts["dengue"] == 0 and counts["chikungunya"] == 0 and counts["zika"] > 0
