@@ -76,13 +76,16 @@ def collect(
     log_root: str,
     run_id: str | None = None,
     write_cursors: bool = True,
+    transport=None,
 ) -> CollectResult:
     """One collection run over every key in scope.
 
     Plans the missing weeks from the cursor table, fetches each request once
     (the answers are written before anything reads them), writes the outcome
     of every request to the run log, lands successful bodies as new raw files
-    and then writes the advanced cursors once.
+    and then writes the advanced cursors once. Requests go to ``transport``
+    when given, else to ``sentinela.service.url`` when set, else to the
+    recorded answers.
     """
     spark = ctx.spark
     run_id = run_id or uuid.uuid4().hex[:12]
@@ -93,10 +96,12 @@ def collect(
 
     answers_root = f"{log_root}/answers/run={run_id}"
     url = spark.conf.get("sentinela.service.url", None)
-    if url:
+    if transport is None and url:
+        transport = FE.HttpTransport(url)
+    if transport is not None:
         pace = float(spark.conf.get("sentinela.service.pace", "2"))
         parallelism = int(spark.conf.get("sentinela.service.parallelism", "4"))
-        fetched = FE.fetch_requests(params, FE.HttpTransport(url), pace, parallelism)
+        fetched = FE.fetch_requests(params, transport, pace, parallelism)
     else:
         fetched = FE.recorded_answers(params, ctx.responses)
     fetched.write.mode("overwrite").parquet(answers_root)

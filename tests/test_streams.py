@@ -93,3 +93,15 @@ def test_batch_ingest_skips_diseases_without_rows(spark):
     after = facts.current_parts()
     assert counts["dengue"] == 0 and counts["chikungunya"] == 0 and counts["zika"] > 0
     assert after["dengue"] == before["dengue"] and after["zika"] != before["zika"]
+
+
+def test_ingest_with_no_ready_files_changes_nothing(spark):
+    """No ready file at all: nothing is read, written or quarantined."""
+    ctx = RunContext.of(spark, data_dir("sf0.01"))
+    facts = IN.seeded_facts(ctx)
+    before = facts.current_parts()
+    no_cursor_ready = ctx.cursors.withColumn("ano_ultima_coleta", F.lit(2099))
+    lines = IN.ready_lines(ctx, ctx.appends, no_cursor_ready)
+    counts = IN.ingest_lines(lines, facts, None, ctx.diseases)
+    assert counts == {"dengue": 0, "zika": 0, "chikungunya": 0}
+    assert facts.current_parts() == before
