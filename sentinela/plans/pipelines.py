@@ -24,7 +24,7 @@ from sentinela.operators import merging as M
 from sentinela.operators import planning as P
 from sentinela.plans import ingestion as IN
 from sentinela.plans.context import RunContext
-from sentinela.schemas import CURSOR_SCHEMA, DIMENSION_SCHEMA, RESPONSE_SCHEMA
+from sentinela.schemas import CURSOR_SCHEMA, DIMENSION_SCHEMA
 from sentinela.sources import landing as L
 from sentinela.sources.table_store import VersionedTable
 
@@ -33,10 +33,6 @@ def cursor_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, CURSOR_SCHEMA)
 
 
-def responses_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, RESPONSE_SCHEMA)
-
-
 def ensure_cursor_table(table: VersionedTable, initial: DataFrame | None = None) -> None:
     """Create the cursor table when absent: empty, or holding ``initial``."""
     if not table.exists():

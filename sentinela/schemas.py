@@ -72,8 +72,6 @@ CURSOR_SCHEMA = T.StructType(
     ]
 )
 
-CURSOR_KEY = ("cod_municipio", "disease")
-
 # Municipality dimension, after renaming the report's headers.
 DIMENSION_SCHEMA = T.StructType(
     [
@@ -110,18 +108,6 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-# One landed data line, as the landing sink writes it.
-LANDED_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("disease", T.StringType(), True),
-        T.StructField("year", T.IntegerType(), True),
-        T.StructField("cod_municipio", T.IntegerType(), True),
-        T.StructField("request_id", T.LongType(), True),
-        T.StructField("line_no", T.IntegerType(), True),
-        T.StructField("line", T.StringType(), True),
-    ]
-)
-
 # The raw zone as an append log: every write made into a raw file.
 APPEND_SCHEMA = T.StructType(
     [

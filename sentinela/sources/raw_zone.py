@@ -165,9 +165,3 @@ def raw_rows(appends: DataFrame) -> DataFrame:
     """
     p = parsed_lines(raw_lines(appends))
     return p.filter("ok").select("path", "line_no", "line_at", *FACT_NAMES, "disease")
-
-
-def malformed_lines(appends: DataFrame) -> DataFrame:
-    """Data lines that fail the schema: ``path``, ``line_no``, ``line``, ``reason``."""
-    p = parsed_lines(raw_lines(appends))
-    return p.filter(~F.col("ok")).select("path", "line_no", "line", "reason")

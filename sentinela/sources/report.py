@@ -27,7 +27,7 @@ def report_lines_from_files(spark: SparkSession, paths: list[str] | str) -> Data
     files = spark.read.text(paths, wholetext=True)
     return files.select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\r?\n", -1)).alias("pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\r?\n", -1)).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-# Input tables of the pipeline, with the columns each job needs from them.
+# Names of the pipeline's input tables.
 REPORT_LINES = "geo_report_lines"
 CURSORS = "collect_cursors"
 RESPONSES = "fetch_responses"
@@ -16,8 +15,3 @@ FACTS = "case_weeks"
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet``; column pruning and filters push down."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty frame with the full declared schema (no files to read)."""
-    return spark.createDataFrame([], schema)
