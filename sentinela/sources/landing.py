@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sentinela.functions.keys import raw_path
 from sentinela.operators.fetching import body_lines
+from sentinela.operators.joins import broadcast_if_small
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -74,6 +75,13 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LANDED_SCHEMA)
 
 
+def _one_of(column: str, values: list) -> F.Column:
+    """``column`` in ``values``, nulls included when listed (prunes partitions)."""
+    known = sorted({v for v in values if v is not None})
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    return cond | F.col(column).isNull() if any(v is None for v in values) else cond
+
+
 def land_lines(lines: DataFrame, root: str, run_id: str, landed_at: dt.datetime) -> DataFrame:
     """Write lines not landed before as new files; return what was written.
 
@@ -81,7 +89,22 @@ def land_lines(lines: DataFrame, root: str, run_id: str, landed_at: dt.datetime)
     read of this run's files, so later steps never re-run the fetch.
     """
     spark = lines.sparkSession
+    # Only the partitions being written can hold earlier copies: list them
+    # (a few disease-year pairs) so the scan prunes every other partition,
+    # then keep only rows of this batch's requests before comparing lines.
+    pairs = lines.select("disease", "year").distinct().collect()
     existing = read_landed(spark, root).select("disease", "year", "request_id", "line_no")
+    if pairs:
+        existing = existing.filter(_one_of("disease", [p["disease"] for p in pairs])).filter(
+            _one_of("year", [p["year"] for p in pairs])
+        )
+        in_pairs = F.lit(False)
+        for p in pairs:
+            same = F.col("disease").eqNullSafe(F.lit(p["disease"])) & F.col("year").eqNullSafe(F.lit(p["year"]))
+            in_pairs = in_pairs | same
+        existing = existing.filter(in_pairs)
+    requests = broadcast_if_small(lines.select("request_id").distinct())
+    existing = existing.join(requests, "request_id", "left_semi")
     fresh = lines.join(existing, ["disease", "year", "request_id", "line_no"], "left_anti")
     out = fresh.select(
         "cod_municipio",
