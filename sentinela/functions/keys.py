@@ -20,7 +20,7 @@ def id_prefix(id_col: Column, n: int = 7) -> Column:
 
 
 def raw_path(disease: Column, place: Column, year: Column) -> Column:
-    """Relative path of a raw file in the reference layout."""
+    """Relative path of a raw file: ``{disease}/{place}-{year}.csv``."""
     return F.format_string("%s/%s-%s.csv", disease, place.cast("string"), year.cast("string"))
 
 

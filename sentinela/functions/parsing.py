@@ -10,7 +10,7 @@ and ``2.0`` are rejected); floats are decimal numbers with an optional
 exponent, rounded to the nearest 32-bit value; dates are ``yyyy-mm-dd``.
 
 The parse runs as successive projections (split once, then pick fields,
-then type them, then judge the line), each referencing the previous one's
+then type them, then check the line), each referencing the previous one's
 columns, so the optimizer keeps every step computed once per row instead of
 inlining the split into each of the 30 columns.
 """
