@@ -14,6 +14,7 @@ from sentinela.operators import cursors as C
 from sentinela.operators import dimension as D
 from sentinela.schemas import DISEASES
 from sentinela.sources import tables as TB
+from sentinela.sources.parsed_zone import read_parsed_zone
 from sentinela.sources.raw_zone import parsed_lines, raw_lines
 
 
@@ -91,7 +92,14 @@ class RunContext:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every raw data line, parsed (well-formed or not)."""
+        """Every raw data line, parsed (well-formed or not).
+
+        Read from the parsed zone named by ``sentinela.parsed_zone`` when set
+        (see ``sentinela.sources.parsed_zone``), else parsed from the raw zone.
+        """
+        stored = self.spark.conf.get("sentinela.parsed_zone", None)
+        if stored:
+            return read_parsed_zone(self.spark, stored)
         return parsed_lines(raw_lines(self.appends))
 
     def raw_rows(self) -> DataFrame:
