@@ -93,3 +93,9 @@ def weeks_in_year_col(year: Column) -> Column:
 
 def week_start_col(year: Column, week: Column) -> Column:
     return F.date_add(year_start_col(year), (week - 1) * 7)
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``), independent of the
+    session's and the machine's time zones."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

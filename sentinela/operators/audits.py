@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.functions.keys import id_prefix, path_place, path_place_text
-from sentinela.functions.weeks import weeks_in_year_col
+from sentinela.functions.weeks import wall_clock, weeks_in_year_col
 from sentinela.operators.cursors import WEEK, YEAR
 
 
@@ -132,7 +132,7 @@ def expired_files(files: DataFrame, live: list[str], now: dt.datetime, retention
     ``files`` has ``path`` and ``modificationTime`` (as from the binary-file
     source); ``live`` lists the folders current versions read.
     """
-    limit = F.lit(now - dt.timedelta(hours=retention_hours)).cast("timestamp_ntz")
+    limit = wall_clock(now - dt.timedelta(hours=retention_hours))
     local = F.regexp_replace("path", "^file:", "")
     referenced = F.lit(False)
     for folder in live:

@@ -11,8 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from sentinela.functions.weeks import wall_clock
 from sentinela.operators.cursors import STAMP, WEEK, YEAR
 from sentinela.schemas import FACT_NAMES
 
@@ -97,7 +97,7 @@ def merge_cursors(cursors: DataFrame, proposals: DataFrame, now: dt.datetime) ->
     later = (F.col("_p_year") > F.col(YEAR)) | ((F.col("_p_year") == F.col(YEAR)) & (F.col("_p_week") > F.col(WEEK)))
     stored_null = F.col(YEAR).isNull() | F.col(WEEK).isNull()
     move = has_p & (F.col("_present").isNull() | stored_null | later)
-    stamp = F.lit(now).cast(T.TimestampNTZType())
+    stamp = wall_clock(now)
     return j.select(
         "cod_municipio",
         "disease",

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from sentinela.functions.keys import raw_path
+from sentinela.functions.weeks import wall_clock
 from sentinela.operators.fetching import body_lines
 from sentinela.operators.joins import broadcast_if_small
 
@@ -112,7 +113,7 @@ def land_lines(lines: DataFrame, root: str, run_id: str, landed_at: dt.datetime)
         "line_no",
         "line",
         F.lit(run_id).alias("run_id"),
-        F.lit(landed_at).cast(T.TimestampNTZType()).alias("landed_at"),
+        wall_clock(landed_at).alias("landed_at"),
         "disease",
         "year",
     )
