@@ -114,6 +114,13 @@ RUN_STATE_SCHEMA = T.StructType(
 )
 
 
+def _int_or_none(text) -> int | None:
+    try:
+        return int(str(text).strip()) if text is not None and str(text).strip().lstrip("+-").isdigit() else None
+    except ValueError:
+        return None
+
+
 def _advance_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Walk one run's new requests in order; a success moves the proposal
     until the run's first failure, after which nothing moves it."""
@@ -129,7 +136,10 @@ def _advance_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         if failed:
             break
         if pd.notna(status) and int(status) == 200:
-            year, week = int(ys), int(we)
+            # text that is not an integer proposes nothing, as in the batch rule
+            year, week = _int_or_none(ys), _int_or_none(we)
+            if year is None or week is None:
+                year, week = None, None
         else:
             failed = True
     state.update((failed, year, week))
