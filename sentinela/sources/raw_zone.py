@@ -31,20 +31,25 @@ def strip_trailing_cr(text: Column) -> Column:
     return F.regexp_replace(text, "\r\\z", "")
 
 
-def _segment(ts: Column) -> Column:
-    """Hour bucket of a wall-clock timestamp; monotone in the timestamp."""
-    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(ts)
+def _segment(ts: Column, minutes: int = 60) -> Column:
+    """Bucket of ``minutes`` minutes of a wall-clock timestamp, from its date
+    and clock fields, so buckets follow the timestamp's order in any zone."""
+    minute_of_epoch = (
+        F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    )
+    return F.floor(minute_of_epoch / F.lit(minutes))
 
 
-def lf_offsets(writes: DataFrame) -> DataFrame:
+def lf_offsets(writes: DataFrame, segment_minutes: int = 60) -> DataFrame:
     """Add ``lf_before``: LF characters in earlier writes of the same path.
 
     ``writes`` has ``path``, ``appended_at``, ``append_id`` and ``n_lf``
-    (other columns ride along). The prefix sum runs per (path, hour
-    segment), then segment totals are summed per path; the per-path table
-    holds one row per segment only, so a hot file spreads over many tasks.
+    (other columns ride along). The prefix sum runs per (path, segment of
+    ``segment_minutes``), then segment totals are summed per path; the
+    per-path table holds one row per segment only, so a hot file spreads
+    over many tasks. A file written in bursts takes a shorter segment.
     """
-    a = writes.withColumn("seg", _segment(F.col("appended_at")))
+    a = writes.withColumn("seg", _segment(F.col("appended_at"), segment_minutes))
     in_seg = (
         Window.partitionBy("path", "seg")
         .orderBy("appended_at", "append_id")
@@ -69,12 +74,13 @@ def _lf_count(chunk: Column) -> Column:
     return (F.size(F.split(chunk, "\n", -1)) - 1).cast("long")
 
 
-def chunk_offsets(appends: DataFrame) -> DataFrame:
+def chunk_offsets(appends: DataFrame, segment_minutes: int = 60) -> DataFrame:
     """Each write with ``n_lf`` and ``lf_before`` (see ``lf_offsets``)."""
-    return lf_offsets(appends.select(*APPEND_COLUMNS).withColumn("n_lf", _lf_count(F.col("chunk"))))
+    with_counts = appends.select(*APPEND_COLUMNS).withColumn("n_lf", _lf_count(F.col("chunk")))
+    return lf_offsets(with_counts, segment_minutes)
 
 
-def raw_lines(appends: DataFrame, keep_empty: bool = False) -> DataFrame:
+def raw_lines(appends: DataFrame, keep_empty: bool = False, segment_minutes: int = 60) -> DataFrame:
     """Numbered lines of every raw file in an append log.
 
     Input columns: ``append_id``, ``path``, ``appended_at``, ``chunk``.
@@ -82,7 +88,7 @@ def raw_lines(appends: DataFrame, keep_empty: bool = False) -> DataFrame:
     CR dropped) and ``line_at`` (``appended_at`` of the write holding the
     line's last character). Empty lines are skipped unless ``keep_empty``.
     """
-    a = chunk_offsets(appends)
+    a = chunk_offsets(appends, segment_minutes)
     pieces = a.select(
         "path",
         "appended_at",

@@ -35,9 +35,9 @@ def brute_lines(appends):
     return out
 
 
-def spark_lines(spark, appends):
+def spark_lines(spark, appends, segment_minutes=60):
     df = spark.createDataFrame(appends, APPEND_SCHEMA)
-    return {(r.path, r.line_no): (r.line, r.line_at) for r in raw_lines(df).collect()}
+    return {(r.path, r.line_no): (r.line, r.line_at) for r in raw_lines(df, segment_minutes=segment_minutes).collect()}
 
 
 def test_hand_made_writes(spark):
@@ -75,7 +75,9 @@ def test_one_hot_file_with_many_segments(spark):
         text = "".join(rng.choice(["a", "b", "\n", "\r\n", ","]) for _ in range(rng.randint(0, 12)))
         appends.append((i, "dengue/3199999-2024.csv", t + dt.timedelta(minutes=30 * i), text))
     appends.append((1000, "zika/3199999-2024.csv", t, "x\ny"))
-    assert spark_lines(spark, appends) == brute_lines(appends)
+    want = brute_lines(appends)
+    assert spark_lines(spark, appends) == want
+    assert spark_lines(spark, appends, segment_minutes=7) == want
 
 
 writes = st.lists(
