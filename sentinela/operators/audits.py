@@ -137,8 +137,9 @@ def expired_files(files: DataFrame, live: list[str], now: dt.datetime, retention
     referenced = F.lit(False)
     for folder in live:
         referenced = referenced | local.startswith(folder.removeprefix("file:").rstrip("/") + "/")
-    return files.filter(~referenced & (F.col("modificationTime").cast("timestamp_ntz") < limit)).select(
-        "path", F.col("length").alias("size_bytes"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+    modified = F.col("modificationTime").cast("timestamp_ntz")
+    return files.filter(~referenced & (modified < limit)).select(
+        "path", F.col("length").alias("size_bytes"), modified.alias("modified_at")
     )
 
 
@@ -161,3 +162,28 @@ def write_volume(appends: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_open"), 1)).alias("n_unterminated"),
         F.sum("_bytes").cast("long").alias("size_bytes"),
     )
+
+
+def facts_beyond_cursor(facts: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Facts rows whose week lies after their key's cursor.
+
+    The key is (disease, first seven characters of ``id``); ``cursors`` holds
+    one row per key. Rows of keys without a cursor, or with a cursor missing
+    its year or week, are listed too (``cursor_state`` says which).
+    """
+    f = facts.filter(F.col("id").isNotNull() & F.col("SE").isNotNull()).select(
+        id_prefix(F.col("id")).alias("cod_municipio"), "disease", "id", "SE"
+    )
+    c = cursors.select("cod_municipio", "disease", F.col(YEAR).alias("_cy"), F.col(WEEK).alias("_cw"),
+                       F.lit(True).alias("_has"))
+    j = f.join(c, ["cod_municipio", "disease"], "left")
+    year, week = F.floor(F.col("SE") / 100), F.col("SE") % 100
+    ahead = (year > F.col("_cy")) | ((year == F.col("_cy")) & (week > F.col("_cw")))
+    state = (
+        F.when(F.col("_has").isNull(), F.lit("untracked"))
+        .when(F.col("_cy").isNull() | F.col("_cw").isNull(), F.lit("incomplete"))
+        .when(ahead, F.lit("ahead"))
+    )
+    return j.select("cod_municipio", "disease", "id", "SE", state.alias("cursor_state")).filter(
+        F.col("cursor_state").isNotNull()
+    )

@@ -97,3 +97,10 @@ def expired_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_write_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the collector wrote into the raw zone per disease and day."""
     return A.write_volume(RunContext.of(spark, tables_dir).appends)
+
+
+def facts_cursor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts for weeks their key's cursor does not claim (or whose key
+    has no usable cursor): rows the legacy gate let in ungated."""
+    ctx = RunContext.of(spark, tables_dir)
+    return A.facts_beyond_cursor(ctx.facts, ctx.latest_cursors())
