@@ -299,8 +299,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     apart = F.col("key").isin(frequent) if frequent else F.lit(False)
     settled = stored(settle_equal_runs(anchor_runs(texts), apart), "equal-runs")
     open_runs = settled.where("not cut")
-    crowds = open_runs.groupBy("key").count().select("key", F.col("count").alias("members")).where("members > 1")
-    open_runs = open_runs.join(crowds, "key").withColumn("crowded", F.col("members") > CROWD)
+    crowds = open_runs.groupBy("key").count().where(F.col("count") > CROWD).select("key", F.lit(True).alias("crowded"))
+    open_runs = open_runs.join(crowds, "key", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     contexts = stored(open_contexts(texts, open_runs), "open-runs")
     spans = settled.where("cut").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("count")).alias("stop"))
     windows = settle_equal_runs(crowded_windows(contexts.where("crowded")), F.lit(True)).where("cut")
