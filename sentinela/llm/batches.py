@@ -1,4 +1,4 @@
-"""Arrow batches that hold complete groups of rows."""
+"""Arrow batches by complete groups of rows, and texts in portions of bounded size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -29,3 +30,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def portions(texts: pa.Array, most: int = 2 << 20) -> Iterator[pa.Array]:
+    """Consecutive parts of ``texts`` of about ``most`` bytes each, for work
+    that needs several times the memory of its texts. A longer text stands alone."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop

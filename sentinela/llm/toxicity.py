@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .batches import portions
 from .storage import documents, stored
 
 LABELLED = 8_000
@@ -37,7 +38,7 @@ ORDER = 8  # bytes, which fit one 64-bit number
 DISCOUNT = 2.0  # of texts in which an ending occurs
 STRETCH = 6
 FOLDS = 5
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 _MARKS = b"!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~0123456789"
 _PLAIN = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 
@@ -167,7 +168,8 @@ def scored(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measured(texts: pa.Array) -> pa.Array:
-        found = shared.value.evidence([t or b"" for t in texts.to_pylist()])
+        parts = [shared.value.evidence([t or b"" for t in part.to_pylist()]) for part in portions(texts)]
+        found = np.concatenate([np.zeros((0, 2)), *parts])
         return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(shared.value.scores(found))], ["ratio", "worst", "score"])
 
     measure = F.arrow_udf(measured, "ratio double, worst double, score double").asNondeterministic()
