@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import portions
 from .storage import stored
 
 BLOCK = 2048
 BITS = 256
 BANDS = 16
 LETTERS = 256  # classes that code points are hashed to
-LANES = 4096  # blocks walked side by side
+LANES = 1024  # blocks walked side by side
 _END = LETTERS  # written after the last letter
 _STEPS = 4 * BLOCK
 
@@ -63,7 +64,7 @@ def walk(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     for k in range(int(sizes.max(initial=0))):
         n = active[k]
         starts[k, :n] = step[:n]
-        step[:n] = _NEXT[letters[k, :n] * _STEPS + np.minimum(step[:n], _STEPS - 1)]
+        step[:n] = _NEXT[letters[k, :n].astype(np.int64) * _STEPS + np.minimum(step[:n], _STEPS - 1)]
     starts[sizes, np.arange(len(sizes))] = step
     return starts
 
@@ -89,7 +90,7 @@ def _some_fingerprints(points: list[np.ndarray], sizes: np.ndarray, blocks: np.n
         first = np.cumsum(blocks) - blocks
         length = np.full(int(blocks.sum()), BLOCK)
         length[(first + blocks - 1)[some]] = (sizes - (blocks - 1) * BLOCK)[some]
-        flat = np.zeros(len(length) * BLOCK, np.int64)
+        flat = np.zeros(len(length) * BLOCK, np.uint8)
         letter = np.concatenate(points).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)
         flat[np.repeat(first * BLOCK - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())] = letter
         order = np.argsort(-length, kind="stable")
@@ -114,7 +115,8 @@ def fingerprint_of(text: Column) -> Column:
     """The fingerprint of each text as an array of longs."""
 
     def printed(texts: pa.Array) -> pa.Array:
-        rows = fingerprints([t or "" for t in texts.to_pylist()])
+        parts = [fingerprints([t or "" for t in part.to_pylist()]) for part in portions(texts)]
+        rows = np.concatenate([np.zeros((0, BITS // 64), np.uint64), *parts])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.view(np.int64).ravel()))
 
     return F.arrow_udf(printed, "array<long>").asNondeterministic()(text)
