@@ -33,7 +33,7 @@ from .storage import documents, stored
 
 SEQUENCE = 2048
 SEPARATOR = 0
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 UNSAFE_SPACE = re.compile(r"\s(?!\S)")  # white space before white space or the end
 INNER_SPACE = re.compile(r"(?!^ )\s")
 SAFE_SPLIT = re.compile(r"(?<=\S)(?= \S)")
