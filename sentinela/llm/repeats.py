@@ -16,7 +16,9 @@ smaller id, or earlier in the same one) is removed, judged on the input.
    the documents, and only the columns and one round's order in memory.
 4. *Crowded anchors.* An anchor shared by very many different runs, such as the
    edge of a passage that countless documents quote, would not fit one task.
-   Its windows are settled one by one, by their hashes, over all tasks.
+   Its windows are settled over all tasks by hashes: first ``STEP`` neighbours
+   at once, and one by one only where those have their common part, but not
+   everything, in common with others.
 
 Null and empty texts have no bytes and lose none. Rows that share an id count
 as one document. Rows without an id are neither compared nor cut.
@@ -41,6 +43,7 @@ SPREAD = WINDOW - GRAM + 1  # grams in a window
 COLUMNS = SPREAD - 1 + WINDOW
 PIECE = 1 << 19  # bytes looked at together; positions must fit PLACE
 PLACE = np.uint64((1 << 20) - 1)
+STEP = 9
 CROWD = 400  # different runs of an anchor that one task may align
 SAMPLED_DOCS = 20_000
 FREQUENT = 20  # an anchor in so many sampled documents is dealt out by whole runs
@@ -272,24 +275,63 @@ def open_contexts(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
     return texts.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(fetched, CONTEXT)
 
 
+def crowded_steps(contexts: DataFrame) -> DataFrame:
+    """The windows of runs at crowded anchors, up to ``STEP`` neighbours a row.
+
+    Steps are counted from the anchor, so equal windows lie in equal steps.
+    ``key`` hashes the bytes that all windows of a step have in common,
+    ``whole`` all of their bytes; ``lead`` is the step's place in the run.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, hashes = [], []
+            for doc, first, lead, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "first", "lead", "bytes"))):
+                windows, at = len(data) - WINDOW + 1, 0
+                while at < windows:
+                    grid = (at - lead + SPREAD - 1) // STEP * STEP - SPREAD + 1 + lead
+                    stop = min(grid + STEP, windows)
+                    hashes.append(_hash(data[grid + STEP - 1 : grid + WINDOW]) + _hash(bytes([at - grid]) + data[at : stop + WINDOW - 1]))
+                    rows.append((doc, first + at, stop - at, at))
+                    at = stop
+            if rows:
+                yield _hashed_runs(hashes, *(np.array(c) for c in zip(*rows)))
+
+    return contexts.mapInArrow(split, RUN)
+
+
 def crowded_windows(contexts: DataFrame) -> DataFrame:
-    """Each window of runs at crowded anchors, as a run of its own."""
+    """Each window of ``contexts`` as a run of its own."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(d, f + i, hashlib.blake2b(b[i : i + WINDOW], digest_size=16).digest()) for d, f, b in zip(batch["doc_id"].to_pylist(), batch["first"].to_pylist(), batch["bytes"].to_pylist()) for i in range(len(b) - WINDOW + 1)]
+            found = [(d, f + i, b[i : i + WINDOW]) for d, f, b in zip(*(batch[c].to_pylist() for c in ("doc_id", "first", "bytes"))) for i in range(len(b) - WINDOW + 1)]
             if found:
-                hashes = np.frombuffer(b"".join(x[2] for x in found), np.int64).reshape(-1, 2)
-                doc, first = np.array([x[0] for x in found]), np.array([x[1] for x in found])
-                order = np.lexsort((first, doc))
-                earliest = np.zeros(len(found), bool)
-                earliest[order[np.unique(hashes[order, 0], return_index=True)[1]]] = True
-                ones = np.ones(len(found), np.int32)
-                yield _table([hashes[:, 0], hashes[:, 1], doc, first, np.where(earliest, ones, WINDOW).astype(np.int32), 0 * ones, ~earliest], RUN)
+                doc, first, data = zip(*found)
+                yield _hashed_runs([hashlib.blake2b(x, digest_size=16).digest() for x in data], np.array(doc), np.array(first), np.ones(len(doc)), np.zeros(len(doc)))
 
     return contexts.mapInArrow(split, RUN)
 
 
+def _hash(data: bytes) -> bytes:
+    return hashlib.blake2b(data, digest_size=8).digest()
+
+
+def _hashed_runs(hashes: list[bytes], doc: np.ndarray, first: np.ndarray, count: np.ndarray, lead: np.ndarray) -> pa.RecordBatch:
+    key, whole = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+    return _table([key.copy(), whole.copy(), doc, first, count.astype(np.int32), lead.astype(np.int32), np.zeros(len(doc), bool)], RUN)
+
+
+def crowded_cuts(contexts: DataFrame) -> DataFrame:
+    """Cuts within runs at crowded anchors, as runs marked ``cut``."""
+    steps = stored(settle_equal_runs(crowded_steps(contexts), F.lit(True)), "crowded-steps")
+    left = steps.where("not cut")
+    common = left.groupBy("key").count().where("count > 1").select("key")
+    unsettled = left.join(common, "key", "left_semi").select("doc_id", (F.col("first") - F.col("lead")).alias("first"), F.col("lead").alias("at"), "count")
+    parts = contexts.join(unsettled, ["doc_id", "first"]).select("key", "doc_id", (F.col("first") + F.col("at")).alias("first"), "lead", "crowded", F.expr(f"substring(bytes, at + 1, count + {WINDOW - 1})").alias("bytes"))
+    return steps.where("cut").union(settle_equal_runs(crowded_windows(parts), F.lit(True)).where("cut"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (doc_id, start, stop) of bytes to remove; they may overlap."""
     texts = docs.where("doc_id is not null").select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
@@ -302,9 +344,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     crowds = open_runs.groupBy("key").count().where(F.col("count") > CROWD).select("key", F.lit(True).alias("crowded"))
     open_runs = open_runs.join(crowds, "key", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     contexts = stored(open_contexts(texts, open_runs), "open-runs")
-    spans = settled.where("cut").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("count")).alias("stop"))
-    windows = settle_equal_runs(crowded_windows(contexts.where("crowded")), F.lit(True)).where("cut")
-    return spans.union(align_open_runs(contexts.where("not crowded"))).union(windows.select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("count")).alias("stop")))
+    cuts = settled.where("cut").union(crowded_cuts(contexts.where("crowded")))
+    spans = cuts.select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("count")).alias("stop"))
+    return spans.union(align_open_runs(contexts.where("not crowded")))
 
 
 def with_spans(docs: DataFrame, name: str) -> DataFrame:
