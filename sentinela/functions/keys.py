@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Anchored pattern of a raw file path: disease, place code, year.
-RAW_PATH_PATTERN = r"^([^/]+)/([0-9]+)-([0-9]+)\.csv$"
+RAW_PATH_PATTERN = r"^([^/]+)/([0-9]+)-([0-9]+)\.csv\z"
 
 
 def id_prefix(id_col: Column, n: int = 7) -> Column:
@@ -56,4 +56,4 @@ def path_parts(path: Column) -> tuple[Column, Column, Column]:
 
 def int_text(col: Column) -> Column:
     """Integer value of text holding an optional sign and digits, else null."""
-    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), col.try_cast("int"))

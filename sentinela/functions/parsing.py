@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 
 from sentinela.schemas import FACT_COLUMNS, FACT_NAMES
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 N_FIELDS = len(FACT_COLUMNS)
 

@@ -64,7 +64,8 @@ def revised_weeks(rows: DataFrame) -> DataFrame:
 
 def series_completeness(rows: DataFrame, target: tuple[int, int]) -> DataFrame:
     """Distinct weeks present per (disease, place, year) against the weeks
-    the year has (up to the target week in the target's year)."""
+    the year has (up to the target week in the target's year; null for years
+    that no calendar has)."""
     ty, tw = target
     r = rows.filter(F.col("SE").isNotNull()).select(
         "disease",
@@ -73,7 +74,7 @@ def series_completeness(rows: DataFrame, target: tuple[int, int]) -> DataFrame:
         "SE",
     )
     g = r.groupBy("disease", "cod_municipio", "year").agg(F.count_distinct("SE").cast("int").alias("weeks_present"))
-    expected = F.when(F.col("year") == F.lit(ty), F.lit(tw)).otherwise(weeks_in_year_col(F.col("year")))
+    expected = F.when(F.col("year") == F.lit(ty), F.lit(tw)).when(F.col("year").between(1, 9998), weeks_in_year_col(F.col("year")))
     return g.withColumn("weeks_expected", expected.cast("int"))
 
 
@@ -108,7 +109,7 @@ def claimed_weeks(cursors: DataFrame, first_year: int) -> DataFrame:
     y = c.select("cod_municipio", "disease", YEAR, WEEK, F.explode(years).alias("year"))
     last = F.when(
         F.col("year") == F.col(YEAR), F.least(F.col(WEEK), weeks_in_year_col(F.col("year")))
-    ).otherwise(weeks_in_year_col(F.col("year")))
+    ).when(F.col("year").between(1, 9998), weeks_in_year_col(F.col("year")))
     weeks = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
     return y.select("cod_municipio", "disease", "year", F.explode(weeks).alias("week"))
 
@@ -171,7 +172,7 @@ def facts_beyond_cursor(facts: DataFrame, cursors: DataFrame) -> DataFrame:
     one row per key. Rows of keys without a cursor, or with a cursor missing
     its year or week, are listed too (``cursor_state`` says which).
     """
-    f = facts.filter(F.col("id").isNotNull() & F.col("SE").isNotNull()).select(
+    f = facts.filter(F.col("id").isNotNull()).select(
         id_prefix(F.col("id")).alias("cod_municipio"), "disease", "id", "SE"
     )
     c = cursors.select("cod_municipio", "disease", F.col(YEAR).alias("_cy"), F.col(WEEK).alias("_cw"),

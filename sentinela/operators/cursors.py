@@ -81,8 +81,9 @@ def ready_cursors(cursors: DataFrame, target: tuple[int, int]) -> DataFrame:
 
 
 def ready_cursors_compat(cursors: DataFrame, year: int, week: int) -> DataFrame:
-    """Legacy readiness: any earlier year, or exactly ``week`` of ``year``."""
-    return cursors.filter(
+    """Legacy readiness: any earlier year, or exactly ``week`` of ``year``.
+    A cursor without a year or week is not ready."""
+    return cursors.filter(F.col(WEEK).isNotNull()).filter(
         (F.col(YEAR) < F.lit(year)) | ((F.col(YEAR) == F.lit(year)) & (F.col(WEEK) == F.lit(week)))
     )
 

@@ -84,7 +84,7 @@ def _fetch_partition(transport, interval: float):
                     first = False
                     params = {c: getattr(row, c) for c in PARAM_COLUMNS}
                     params["geocode"] = int(params["geocode"])
-                    sent = dt.datetime.now().replace(microsecond=0)
+                    sent = dt.datetime.now()
                     status, body, error = transport.get(session, params)
                     out.append((int(row.request_id), *[params[c] for c in PARAM_COLUMNS], status, body, error, sent))
                 yield pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames()).astype(
@@ -108,12 +108,14 @@ def fetch_requests(params: DataFrame, transport, pace_seconds: float = 2.0, para
     """Send every request once and record status, body and error.
 
     ``params`` holds ``request_id`` and the service parameters. Requests are
-    spread over ``parallelism`` partitions; each pauses ``pace_seconds *
+    spread over ``parallelism`` partitions by key, and a key's requests go out
+    in year order; each partition pauses ``pace_seconds *
     parallelism`` between its requests, so the job as a whole sends one
     request per ``pace_seconds``. The result has side effects: write it once
     and derive everything else from the written copy.
     """
-    spread = params.repartition(parallelism, "request_id")
+    key = ["geocode", "disease"]
+    spread = params.repartition(parallelism, *key).sortWithinPartitions(F.col("ey_start").cast("int"), *key)
     return spread.mapInPandas(_fetch_partition(transport, pace_seconds * parallelism), RESPONSE_SCHEMA)
 
 

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.keys import id_prefix
 from sentinela.operators.cursors import WEEK, YEAR, at_or_before
-from sentinela.operators.joins import broadcast_if_small
 
 
 def _cursor_side(cursors: DataFrame) -> DataFrame:
-    return broadcast_if_small(
+    return (
         cursors.select(
             F.col("cod_municipio").alias("_c_code"),
             F.col("disease").alias("_c_disease"),

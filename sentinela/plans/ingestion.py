@@ -16,7 +16,6 @@ from sentinela.operators import manifest as MF
 from sentinela.operators import merging as M
 from sentinela.plans.context import RunContext
 from sentinela.schemas import FACT_NAMES, FACTS_TABLE_SCHEMA
-from sentinela.operators.joins import broadcast_if_small
 from sentinela.sources.landing import landed_raw_lines
 from sentinela.sources.raw_zone import file_headers, parsed_lines, raw_lines
 from sentinela.sources.table_store import VersionedTable
@@ -93,7 +92,7 @@ def ready_paths(ctx: RunContext, paths: DataFrame, cursors: DataFrame) -> DataFr
     shuffle on path that would put a hot file's lines in one task.
     """
     ready = C.ready_cursors(C.latest_cursors(cursors), ctx.target)
-    return broadcast_if_small(MF.file_manifest(ready, paths.distinct()).select("path"))
+    return (MF.file_manifest(ready, paths.distinct()).select("path"))
 
 
 def ready_lines(
@@ -256,7 +255,7 @@ def ingest_increment_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = RunContext.of(spark, tables_dir)
     facts = seeded_facts(ctx)
     manifest = MF.file_manifest_compat(C.ready_cursors_compat(ctx.cursors, *ctx.compat_target))
-    existing = broadcast_if_small(MF.existing_files(manifest, MF.raw_paths(ctx.appends)))
+    existing = (MF.existing_files(manifest, MF.raw_paths(ctx.appends)))
     lines = raw_lines(ctx.appends.join(existing, "path", "left_semi"))
     rows = parsed_lines(lines).filter("ok")
     updates = G.gate_updates_compat(rows, ctx.cursors, *ctx.compat_target).select(*FACT_NAMES, "disease")
@@ -269,9 +268,13 @@ def ingest_increment_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_facts_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the facts table with the newest row of every key in the
-    whole raw zone."""
+    """Replace the facts table with the newest row of every key in the whole
+    raw zone; malformed lines and rows without an id go to the quarantine."""
     ctx = RunContext.of(spark, tables_dir)
     table = facts_table(spark, ctx.workspace_folder("facts"))
     table.overwrite(raw_updates(ctx))
+    bad = ctx.parsed.filter(~F.col("ok") | F.col("id").isNull())
+    quarantine_table(spark, ctx.workspace_folder("quarantine")).overwrite(
+        bad.select(*QUARANTINE_COLUMNS[:3], F.coalesce("reason", F.lit("null_id")).alias("reason"), "disease")
+    )
     return table.read()

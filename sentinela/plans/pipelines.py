@@ -106,7 +106,7 @@ def collect(
     outcomes = FE.split_responses(answers).withColumn("run_id", F.lit(run_id))
     outcomes.write.mode("append").parquet(f"{log_root}/outcomes")
 
-    lines = L.response_lines(answers, within_requested_weeks=True)
+    lines = L.response_lines(answers, within_requested_weeks=transport is None)
     landed = L.land_lines(lines, landing_root, run_id, ctx.now)
 
     if write_cursors:
@@ -170,13 +170,13 @@ def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
-def collect_until_current(spark: SparkSession, tables_dir: str, max_runs: int = 10) -> DataFrame:
+def collect_until_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat collection runs until no key in scope is behind the target
     week, or a run advances no cursor (the remaining keys keep failing)."""
     ctx = RunContext.of(spark, tables_dir)
     table = seeded_cursors(ctx)
     landing, log = run_folders(ctx)
-    for _ in range(max_runs):
+    while True:
         before = table.read()
         collect(ctx, table, landing, log)
         after = table.read()

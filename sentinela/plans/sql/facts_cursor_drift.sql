@@ -2,7 +2,7 @@ WITH
 -- include: latest_cursor
 , f AS (
   SELECT left(CAST(id AS VARCHAR), 7) AS cod_municipio, disease, id, "SE"
-  FROM case_weeks WHERE id IS NOT NULL AND "SE" IS NOT NULL
+  FROM case_weeks WHERE id IS NOT NULL
 ), j AS (
   SELECT f.*, c.cod_municipio IS NOT NULL AS has_cursor, c.y, c.w
   FROM f LEFT JOIN _latest_cursor c ON c.cod_municipio = f.cod_municipio AND c.disease = f.disease

@@ -15,7 +15,12 @@ from sentinela.streaming import jobs as SJ
 
 
 def _table_stream(ctx: RunContext, name: str, schema) -> DataFrame:
-    return SJ.stream_files(ctx.spark, ctx.root, schema, name_glob=f"{name}.parquet")
+    """Stream a table's files, whether it is one file or a folder of them."""
+    file = f"{name}.parquet"
+    files = ctx.spark.read.schema(schema).parquet(f"{ctx.root}/{file}").inputFiles()
+    if any(f"/{file}/" in path for path in files):
+        return SJ.stream_files(ctx.spark, f"{ctx.root}/{file}", schema)
+    return SJ.stream_files(ctx.spark, ctx.root, schema, name_glob=file)
 
 
 def land_response_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +31,7 @@ def land_response_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     SJ.land_response_stream(
         _table_stream(ctx, TB.RESPONSES, RESPONSE_SCHEMA), root, ctx.workspace_folder("checkpoint")
     )
-    return spark.read.parquet(root).select(*L.LANDED_COLUMNS)
+    return L.read_landed(spark, root).select(*L.LANDED_COLUMNS)
 
 
 def cursor_progress_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

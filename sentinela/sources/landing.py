@@ -20,7 +20,6 @@ from pyspark.sql.utils import AnalysisException
 from sentinela.functions.keys import raw_path
 from sentinela.functions.weeks import wall_clock
 from sentinela.operators.fetching import body_lines
-from sentinela.operators.joins import broadcast_if_small
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -43,9 +42,9 @@ def response_lines(responses: DataFrame, within_requested_weeks: bool = False) -
 
     Output: ``disease``, ``year`` (integer of ``ey_start``),
     ``cod_municipio`` (the geocode), ``request_id``, ``line_no``, ``line``.
-    With ``within_requested_weeks`` only lines whose ``SE`` field falls in
-    the request's year and week range land, for answers that may hold more
-    than was asked (such as replayed answers).
+    With ``within_requested_weeks`` lines whose ``SE`` field lies outside the
+    request's year and week range do not land, for replayed answers to wider
+    requests. Lines without a readable week land, to be quarantined later.
     """
     meta = responses.select(
         "request_id",
@@ -60,10 +59,10 @@ def response_lines(responses: DataFrame, within_requested_weeks: bool = False) -
     lines = body_lines(meta, ("disease", "year", "cod_municipio", "_w0", "_w1"))
     if within_requested_weeks:
         se = F.try_element_at(F.split("line", ","), F.lit(2))
-        se = F.when(se.rlike(r"^[+-]?[0-9]+$"), se.try_cast("int"))
+        se = F.when(se.rlike(r"^[+-]?[0-9]+\z"), se.try_cast("int"))
         week = se % 100
         lines = lines.filter(
-            (F.floor(se / 100) == F.col("year")) & (week >= F.col("_w0")) & (week <= F.col("_w1"))
+            se.isNull() | (F.floor(se / 100) == F.col("year")) & (week >= F.col("_w0")) & (week <= F.col("_w1"))
         )
     return lines.select(*LANDED_COLUMNS)
 
@@ -72,7 +71,9 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line; an empty frame when nothing has landed yet."""
     try:
         return spark.read.schema(LANDED_SCHEMA).parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LANDED_SCHEMA)
 
 
@@ -104,7 +105,7 @@ def land_lines(lines: DataFrame, root: str, run_id: str, landed_at: dt.datetime)
             same = F.col("disease").eqNullSafe(F.lit(p["disease"])) & F.col("year").eqNullSafe(F.lit(p["year"]))
             in_pairs = in_pairs | same
         existing = existing.filter(in_pairs)
-    requests = broadcast_if_small(lines.select("request_id").distinct())
+    requests = (lines.select("request_id").distinct())
     existing = existing.join(requests, "request_id", "left_semi")
     fresh = lines.join(existing, ["disease", "year", "request_id", "line_no"], "left_anti")
     out = fresh.select(

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.keys import path_disease
 from sentinela.functions.parsing import parse_fact_lines
-from sentinela.operators.joins import broadcast_if_small
 from sentinela.schemas import FACT_NAMES
 
 APPEND_COLUMNS = ("append_id", "path", "appended_at", "chunk")
@@ -131,7 +130,7 @@ def file_headers(appends: DataFrame) -> DataFrame:
     """
     meta = appends.select("append_id", "path", "appended_at", _lf_count(F.col("chunk")).alias("n_lf"))
     head_ids = lf_offsets(meta).filter(F.col("lf_before") == 0).select("append_id")
-    heads = appends.join(broadcast_if_small(head_ids), "append_id", "left_semi").withColumn(
+    heads = appends.join((head_ids), "append_id", "left_semi").withColumn(
         "n_lf", _lf_count(F.col("chunk"))
     )
     text = F.when(F.col("n_lf") > 0, F.substring_index("chunk", "\n", 1)).otherwise(F.col("chunk"))

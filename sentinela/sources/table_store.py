@@ -63,7 +63,9 @@ class VersionedTable:
         if self._cached is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             if not rows:
                 self._cached = (0, {})

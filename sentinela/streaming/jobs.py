@@ -3,11 +3,8 @@
 * Landing streams service answers into the raw zone through the file sink,
   whose commit log makes every micro-batch land exactly once, even after a
   restart from the checkpoint.
-* Cursor progress keeps, per run (key and calendar day), whether a request
-  has failed yet, in Spark's state store (``applyInPandasWithState``); a
-  run's state is dropped once the event-time watermark passes its day. Each
-  micro-batch's proposals are merged into the cursor table, which never
-  moves backwards.
+* Cursor progress keeps the outcome of every request and reduces all of them
+  with each micro-batch, by the rule of the batch job.
 * Ingestion re-reads the raw files a micro-batch touched, keeps their
   parsed rows (replacing those of earlier batches) and recomputes only the
   keys whose rows changed, from those rows and the facts the stream started
@@ -18,30 +15,21 @@
 
 from __future__ import annotations
 
-import sys
 import datetime as dt
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sentinela.operators import cursors as C
 from sentinela.operators import merging as M
-from sentinela.operators.fetching import body_lines
+from sentinela.operators.fetching import body_lines, reduce_progress
 from sentinela.schemas import FACT_NAMES, FACTS_TABLE_SCHEMA
 from sentinela.sources.landing import LANDED_COLUMNS
 from sentinela.sources.raw_zone import parsed_lines, raw_lines
 from sentinela.sources.table_store import VersionedTable
 
-# Functions of this module run in Python workers; pickling them by value
-# means executors need only PySpark, not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FACT_OUTPUT = (*FACT_NAMES, "disease")
 
 
@@ -96,93 +84,36 @@ def land_response_stream(responses: DataFrame, landing_root: str, checkpoint: st
 
 # cursor progress -------------------------------------------------------------------
 
-PROPOSAL_SCHEMA = T.StructType(
-    [
-        T.StructField("geocode", T.IntegerType()),
-        T.StructField("disease", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("week", T.IntegerType()),
-    ]
-)
-RUN_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("failed", T.BooleanType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("week", T.IntegerType()),
-    ]
-)
-
-
-def _int_or_none(text) -> int | None:
-    try:
-        return int(str(text).strip()) if text is not None and str(text).strip().lstrip("+-").isdigit() else None
-    except ValueError:
-        return None
-
-
-def _advance_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Walk one run's new requests in order; a success moves the proposal
-    until the run's first failure, after which nothing moves it."""
-    geocode, disease, day = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    failed, year, week = (False, None, None)
-    if state.exists:
-        failed, year, week = state.get
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["requested_at", "request_id"])
-    for status, ys, we in zip(rows["status"], rows["ey_start"], rows["ew_end"]):
-        if failed:
-            break
-        if pd.notna(status) and int(status) == 200:
-            # text that is not an integer proposes nothing, as in the batch rule
-            year, week = _int_or_none(ys), _int_or_none(we)
-            if year is None or week is None:
-                year, week = None, None
-        else:
-            failed = True
-    state.update((failed, year, week))
-    end_of_day = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
-    end_ms = int(end_of_day.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
-    if year is not None:
-        yield pd.DataFrame([{"geocode": geocode, "disease": disease, "day": day, "year": year, "week": week}])
-
-
-def run_proposals(responses: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Streaming proposals per run (key and calendar day of the request)."""
-    r = responses.select(
-        "geocode",
-        "disease",
-        F.to_date("requested_at").alias("day"),
-        F.col("requested_at").cast("timestamp").alias("requested_at"),
-        "request_id",
-        "status",
-        "ey_start",
-        "ew_end",
-    ).withWatermark("requested_at", lateness)
-    return r.groupBy("geocode", "disease", "day").applyInPandasWithState(
-        _advance_run, PROPOSAL_SCHEMA, RUN_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+OUTCOME_COLUMNS = ["request_id", "geocode", "disease", "ey_start", "ew_end", "status", "requested_at"]
 
 
 def cursor_progress_stream(responses: DataFrame, cursors: VersionedTable, checkpoint: str) -> None:
-    """Merge each micro-batch's run proposals into the cursor table, stamped
-    with the batch's time; the table is rewritten once per micro-batch."""
+    """Apply each micro-batch of answers to the cursor table.
+
+    The outcomes of all requests are kept beside the checkpoint, each batch in
+    a folder of its own that a repeated batch replaces. Progress is always
+    reduced from all of them and merged into the cursors as they were at the
+    start, so neither late answers nor the cut of the batches changes a cursor.
+    A cursor keeps its stamp unless its week changed.
+    """
+    spark = cursors.spark
+    start, outcomes = f"{checkpoint}-start", f"{checkpoint}-outcomes"
+    first = VersionedTable(spark, start, cursors.schema)
+    if not first.exists():
+        first.overwrite(C.latest_cursors(cursors.read()))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        proposals = batch.groupBy("geocode", "disease").agg(F.max(F.struct("year", "week")).alias("p")).select(
-            "geocode", "disease", F.col("p.year").alias("year"), F.col("p.week").alias("week")
-        )
-        current = C.latest_cursors(cursors.read())
-        now = dt.datetime.now().replace(microsecond=0)
-        cursors.overwrite(M.merge_cursors(current, proposals, now))
+        batch.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
+        seen = spark.read.schema(batch.select(*OUTCOME_COLUMNS).schema).parquet(f"{outcomes}/batch=*")
+        merged = M.merge_cursors(first.read(), reduce_progress(seen), dt.datetime.now().replace(microsecond=0))
+        key = ["cod_municipio", "disease"]
+        now = C.latest_cursors(cursors.read()).select(*key, *[F.col(c).alias(f"_{c}") for c in (C.YEAR, C.WEEK, C.STAMP)])
+        same = F.col(f"_{C.YEAR}").eqNullSafe(F.col(C.YEAR)) & F.col(f"_{C.WEEK}").eqNullSafe(F.col(C.WEEK))
+        stamp = F.when(same & F.col(f"_{C.STAMP}").isNotNull(), F.col(f"_{C.STAMP}")).otherwise(F.col(C.STAMP))
+        cursors.overwrite(merged.join(now, key, "left").select(*key, C.YEAR, C.WEEK, stamp.alias(C.STAMP)))
 
     query = (
-        run_proposals(responses)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        responses.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
@@ -291,13 +222,15 @@ def ingest_stream(appends: DataFrame, read_all_appends, tables: StreamTables, ch
         tables.quarantine.overwrite(old_bad.join(touched, "path", "left_anti").unionByName(bad).checkpoint(eager=True))
         if not diseases:
             return
-        tables.rows.replace_parts(rows_next, diseases)
 
         base = tables.base.read()
         current = tables.facts.read().filter(F.col("disease").isin(diseases))
         fresh = winners_for(affected, rows_next, base)
         facts_next = current.join(affected, key, "left_anti").unionByName(fresh).checkpoint(eager=True)
+        # facts first: a batch that is repeated after a stop must still find
+        # the keys that its files held before
         tables.facts.replace_parts(facts_next, diseases)
+        tables.rows.replace_parts(rows_next, diseases)
 
     query = (
         appends.writeStream.option("checkpointLocation", checkpoint)

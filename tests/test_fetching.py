@@ -55,7 +55,7 @@ def test_fetch_records_every_outcome(spark):
 
 
 def test_progress_stops_before_the_first_failure(spark):
-    answers = FE.fetch_requests(params(spark, [1997, 1998, 1999, 2000, 2001]), FakeService(), pace_seconds=0, parallelism=1)
+    answers = FE.fetch_requests(params(spark, [2001, 1998, 1997, 2000, 1999]), FakeService(), pace_seconds=0, parallelism=3)
     got = [(r.year, r.week) for r in progress_in_year_order(answers).collect()]
     assert got == [(1997, 52)]
 
