@@ -44,7 +44,7 @@ COLUMNS = SPREAD - 1 + WINDOW
 PIECE = 1 << 19  # bytes looked at together; positions must fit PLACE
 PLACE = np.uint64((1 << 20) - 1)
 STEP = 9
-CROWD = 400  # different runs of an anchor that one task may align
+CROWD = 5000  # different runs of an anchor that one task may align
 SAMPLED_DOCS = 20_000
 FREQUENT = 20  # an anchor in so many sampled documents is dealt out by whole runs
 
@@ -182,7 +182,7 @@ def settle_equal_runs(runs: DataFrame, apart: Column) -> DataFrame:
             length = np.where(cut, count, count + WINDOW - 1).astype(np.int32)
             gone = cut | later
             keep = open_run | gone
-            yield _table([key[keep], whole[keep], doc[keep], first[keep], np.where(gone, length, count)[keep].astype(np.int32), lead[keep], gone[keep]], RUN)
+            yield _table([np.where(gone, 0, key)[keep], np.where(gone, 0, whole)[keep], doc[keep], first[keep], np.where(gone, length, count)[keep].astype(np.int32), lead[keep], gone[keep]], RUN)
 
     return dealt.mapInArrow(settled, RUN)
 
