@@ -7,14 +7,17 @@ smaller id, or earlier in the same one) is removed, judged on the input.
    so equal windows have equal anchors at equal places. Consecutive windows
    with one anchor form a run: about one row for 43 bytes of text.
 2. *Equal runs.* Runs that are equal as a whole are settled by order alone.
-3. *Column-wise suffix order.* Runs that share an anchor but differ somewhere
-   are aligned at the anchor, and their Burrows-Wheeler order is built from the
+3. *Shared sides.* Equal windows also agree on the 42 bytes left or right of
+   their anchor. Different runs go on only together with others that share
+   such a side; prose that merely has a common word in it ends here.
+4. *Column-wise suffix order.* Runs that share an anchor and a side of it are
+   aligned at the anchor, and their Burrows-Wheeler order is built from the
    right, one column a round: each round puts one more symbol in front of every
    string, sorts by it stably and updates the common prefixes of neighbours.
    Strings whose common prefix reaches the window length repeat there. The
    aligned form needs one round for each of 184 columns, whatever the length of
    the documents, and only the columns and one round's order in memory.
-4. *Crowded anchors.* An anchor shared by very many different runs, such as the
+5. *Crowded anchors.* A side shared by very many different runs, such as the
    edge of a passage that countless documents quote, would not fit one task.
    Its windows are settled over all tasks by hashes: first ``STEP`` neighbours
    at once, and one by one only where those have their common part, but not
@@ -40,11 +43,12 @@ from .storage import documents, free_name, own_columns, stored
 WINDOW = 100
 GRAM = 16
 SPREAD = WINDOW - GRAM + 1  # grams in a window
+HALF = SPREAD // 2  # a window reaches so far beyond its anchor on one side at least
 COLUMNS = SPREAD - 1 + WINDOW
 PIECE = 1 << 19  # bytes looked at together; positions must fit PLACE
 PLACE = np.uint64((1 << 20) - 1)
 STEP = 9
-CROWD = 5000  # different runs of an anchor that one task may align
+CROWD = 50_000  # strings that one task aligns together, in some 50 MB
 SAMPLED_DOCS = 20_000
 FREQUENT = 20  # an anchor in so many sampled documents is dealt out by whole runs
 
@@ -53,7 +57,7 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _POWERS = np.cumprod(np.concatenate(([1], np.full(2 * PIECE, 0x2545F4914F6CDD1D))).astype(np.uint64))
 _INVERSES = np.cumprod(np.concatenate(([1], np.full(2 * PIECE, pow(0x2545F4914F6CDD1D, -1, 1 << 64)))).astype(np.uint64))
 
-RUN = "key long, whole long, doc_id long, first long, count int, lead int, cut boolean"
+RUN = "key long, whole long, doc_id long, first long, count int, lead int, cut boolean, sides long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -73,7 +77,9 @@ def runs_of(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np
     """Runs of windows in the texts ``data[starts:stops]``.
 
     Returns for each run: text number, first window, number of windows, place
-    of the anchor after the first window, hash of the anchor, hash of the run.
+    of the anchor after the first window, hash of the anchor, hash of the run,
+    and 32-bit hashes of the anchor with the ``HALF`` bytes left of it (upper
+    half) and right of it (lower half), 0 where no window of the run has both.
     """
     grams = gram_hashes(data)
     best = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
@@ -92,10 +98,16 @@ def runs_of(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np
     first = np.flatnonzero(new)
     last = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
     text = long[np.searchsorted(starts[long], first, "right") - 1]
-    sums = np.concatenate(([0], np.cumsum(grams * _POWERS[: len(grams)], dtype=np.uint64))).astype(np.uint64)
+    sums = np.zeros(len(grams) + 1, np.uint64)
+    np.cumsum(grams * _POWERS[: len(grams)], out=sums[1:])
     whole = (sums[last + SPREAD] - sums[first]) * _INVERSES[first]
     shape = ((last - first) * 128 + at[first] - first).astype(np.uint64)
-    return text, first, last - first + 1, at[first] - first, grams[at[first]], _mixed(whole + shape * _ODD)
+    anchor = at[first]
+    before, after = np.maximum(anchor - HALF, 0), np.minimum(anchor + HALF + 1, len(grams))
+    left = _mixed((sums[anchor + 1] - sums[before]) * _INVERSES[before]) >> np.uint64(32) | np.uint64(1)
+    right = _mixed((sums[after] - sums[anchor]) * _INVERSES[anchor]) >> np.uint64(32) | np.uint64(1)
+    sides = np.where(anchor - first >= HALF, left << np.uint64(32), np.uint64(0)) | np.where(anchor - last <= HALF, right, np.uint64(0))
+    return text, first, last - first + 1, anchor - first, grams[anchor], _mixed(whole + shape * _ODD), sides
 
 
 def _pieces(ids: list[int], texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -143,22 +155,35 @@ def anchor_runs(texts: DataFrame) -> DataFrame:
             rows = sorted(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()), key=lambda r: r[0])
             found = []
             for data, starts, stops, ids, offsets in _pieces([r[0] for r in rows], [r[1] for r in rows]):
-                text, first, count, lead, key, whole = runs_of(data, starts, stops)
-                found.append((key, whole, ids[text], first - starts[text] + offsets[text], count, lead))
+                text, first, count, lead, key, whole, sides = runs_of(data, starts, stops)
+                found.append((key, whole, ids[text], first - starts[text] + offsets[text], count, lead, sides))
             if not found:
                 continue
-            key, whole, doc, first, count, lead = (np.concatenate(x) for x in zip(*found))
+            key, whole, doc, first, count, lead, sides = (np.concatenate(x) for x in zip(*found))
             earliest = np.unique(_mixed(key) + whole, return_index=True)[1]
             again = np.ones(len(key), bool)
             again[earliest] = False
             keep = ~again
-            yield _table([key[keep].view(np.int64), whole[keep].view(np.int64), doc[keep], first[keep], count[keep].astype(np.int32), lead[keep].astype(np.int32), again[keep]], RUN)
+            yield _table([key[keep].view(np.int64), whole[keep].view(np.int64), doc[keep], first[keep], count[keep].astype(np.int32), lead[keep].astype(np.int32), again[keep], sides[keep].view(np.int64)], RUN)
             d, a, b = _merged(doc[again], first[again], (first + count + WINDOW - 1)[again])
-            yield _table([d * 0 + np.arange(len(d)), d * 0, d, a, (b - a).astype(np.int32), np.zeros(len(d), np.int32), np.ones(len(d), bool)], RUN)
+            yield _table([d * 0 + np.arange(len(d)), d * 0, d, a, (b - a).astype(np.int32), np.zeros(len(d), np.int32), np.ones(len(d), bool), d * 0], RUN)
 
     return texts.mapInArrow(scanned, RUN)
 
 
+def side_shared(key: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Which runs have the bytes beside their anchor in common with another.
+
+    Equal windows agree on ``HALF`` bytes left or right of their anchor, so
+    runs that share neither side with another run share no window either.
+    """
+    shared = np.zeros(len(key), bool)
+    for side in (sides.view(np.uint64) >> np.uint64(32), sides.view(np.uint64) & np.uint64(0xFFFFFFFF)):
+        _, at, n = np.unique(_mixed(key.view(np.uint64) + side * _ODD), return_inverse=True, return_counts=True)
+        shared |= (n[at] > 1) & (side > 0)
+    return shared
+
+
 def settle_equal_runs(runs: DataFrame, apart: Column) -> DataFrame:
     """Mark every run that an equal one precedes.
 
@@ -171,18 +196,17 @@ def settle_equal_runs(runs: DataFrame, apart: Column) -> DataFrame:
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, ["deal"]):
-            key, whole, doc, first, count, lead, cut, _, hot = (c.to_numpy() for c in part.columns)
+            key, whole, doc, first, count, lead, cut, sides, _, hot = (c.to_numpy() for c in part.columns)
             new_key = np.concatenate(([True], key[1:] != key[:-1]))
             new = new_key | np.concatenate(([True], whole[1:] != whole[:-1]))
             start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
             later = (doc != doc[start]) | (first != first[start])
-            group = np.cumsum(new_key) - 1
-            differ = np.bincount(group, new)[group] > 1
-            open_run = new & (differ | hot) & ~cut
+            open_run = new & ~cut
+            open_run[open_run] = hot[open_run] | side_shared(key[open_run], sides[open_run])
             length = np.where(cut, count, count + WINDOW - 1).astype(np.int32)
             gone = cut | later
             keep = open_run | gone
-            yield _table([np.where(gone, 0, key)[keep], np.where(gone, 0, whole)[keep], doc[keep], first[keep], np.where(gone, length, count)[keep].astype(np.int32), lead[keep], gone[keep]], RUN)
+            yield _table([np.where(gone, 0, key)[keep], np.where(gone, 0, whole)[keep], doc[keep], first[keep], np.where(gone, length, count)[keep].astype(np.int32), lead[keep], gone[keep], np.where(gone, 0, sides)[keep]], RUN)
 
     return dealt.mapInArrow(settled, RUN)
 
@@ -231,8 +255,8 @@ def align_open_runs(contexts: DataFrame) -> DataFrame:
             key = whole["key"].to_numpy()
             edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
             at = 0
-            while at < len(edges) - 1:  # about 50,000 strings at a time, never part of a group
-                stop = max(at + 1, int(np.searchsorted(edges, edges[at] + 50_000, "right")) - 1)
+            while at < len(edges) - 1:  # CROWD strings at a time, never part of a group
+                stop = max(at + 1, int(np.searchsorted(edges, edges[at] + CROWD, "right")) - 1)
                 part = whole.slice(edges[at], edges[stop] - edges[at])
                 group = np.repeat(np.arange(stop - at), np.diff(edges[at : stop + 1]))
                 at = stop
@@ -254,6 +278,19 @@ def align_open_runs(contexts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(aligned, SPAN)
 
 
+def shared_sides(runs: DataFrame) -> DataFrame:
+    """Each run once for every side of its anchor that other runs share.
+
+    ``key`` now stands for the anchor with that side; ``crowded`` tells whether
+    more than ``CROWD`` runs have it.
+    """
+    left, right = F.shiftrightunsigned("sides", 32), -F.col("sides").bitwiseAND(0xFFFFFFFF)
+    sides = runs.withColumn("side", F.explode(F.array(left, right))).where("side != 0")
+    common = sides.groupBy("key", "side").agg(F.count("*").alias("runs")).where("runs > 1")
+    found = sides.join(stored(common, "shared-sides"), ["key", "side"])
+    return found.select(F.xxhash64("key", "side").alias("key"), "doc_id", "first", "count", "lead", (F.col("runs") > CROWD).alias("crowded"))
+
+
 SPAN = "doc_id long, start long, stop long"
 CONTEXT = "key long, doc_id long, first long, lead int, crowded boolean, bytes binary"
 
@@ -319,7 +356,7 @@ def _hash(data: bytes) -> bytes:
 
 def _hashed_runs(hashes: list[bytes], doc: np.ndarray, first: np.ndarray, count: np.ndarray, lead: np.ndarray) -> pa.RecordBatch:
     key, whole = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
-    return _table([key.copy(), whole.copy(), doc, first, count.astype(np.int32), lead.astype(np.int32), np.zeros(len(doc), bool)], RUN)
+    return _table([key.copy(), whole.copy(), doc, first, count.astype(np.int32), lead.astype(np.int32), np.zeros(len(doc), bool), np.zeros(len(doc), np.int64)], RUN)
 
 
 def crowded_cuts(contexts: DataFrame) -> DataFrame:
@@ -340,9 +377,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     frequent = [r.key for r in some.where("not cut").groupBy("key").count().where(F.col("count") >= FREQUENT).orderBy(F.desc("count")).limit(10_000).collect()]
     apart = F.col("key").isin(frequent) if frequent else F.lit(False)
     settled = stored(settle_equal_runs(anchor_runs(texts), apart), "equal-runs")
-    open_runs = settled.where("not cut")
-    crowds = open_runs.groupBy("key").count().where(F.col("count") > CROWD).select("key", F.lit(True).alias("crowded"))
-    open_runs = open_runs.join(crowds, "key", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    open_runs = stored(shared_sides(settled.where("not cut")), "shared-runs")
     contexts = stored(open_contexts(texts, open_runs), "open-runs")
     cuts = settled.where("cut").union(crowded_cuts(contexts.where("crowded")))
     spans = cuts.select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("count")).alias("stop"))
@@ -352,7 +387,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` with their spans to remove as an array column ``name``."""
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias(name))
-    return docs.join(spans, "doc_id", "left").select(*own_columns(docs), name)
+    return docs.join(stored(spans, "repeated-spans"), "doc_id", "left").select(*own_columns(docs), name)
 
 
 def joined_spans(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
