@@ -126,21 +126,22 @@ def missing_weeks(cursors: DataFrame, rows: DataFrame, first_year: int) -> DataF
     )
 
 
-def expired_files(files: DataFrame, live: list[str], now: dt.datetime, retention_hours: int = 240) -> DataFrame:
-    """Stored files no table version references any more and older than the
-    retention: the files a vacuum would remove.
+def expired_files(log: DataFrame, files: DataFrame, now: dt.datetime, retention_hours: int = 240) -> DataFrame:
+    """Stored files that no table references and that have been unreferenced
+    for longer than the retention: what a vacuum would remove.
 
-    ``files`` has ``path`` and ``modificationTime`` (as from the binary-file
-    source); ``live`` lists the folders current versions read.
+    ``log`` tells when commits added or removed files. A file is referenced
+    while its last action is an ``add``; one that was never committed counts
+    from the time it was written.
     """
-    limit = wall_clock(now - dt.timedelta(hours=retention_hours))
-    local = F.regexp_replace("path", "^file:", "")
-    referenced = F.lit(False)
-    for folder in live:
-        referenced = referenced | local.startswith(folder.removeprefix("file:").rstrip("/") + "/")
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return files.filter(~referenced & (modified < limit)).select(
-        "path", F.col("length").alias("size_bytes"), modified.alias("modified_at")
+    actions = log.groupBy("file_path").agg(
+        F.max_by("action", F.struct("committed_at", "action_id")).alias("last_action"),
+        F.max(F.when(F.col("action") == "remove", F.col("committed_at"))).alias("removed_at"),
+    )
+    since = F.greatest("modified_at", "removed_at")
+    loose = files.join(actions, "file_path", "left").where(~F.col("last_action").eqNullSafe("add"))
+    return loose.select("file_path", "size_bytes", since.alias("unreferenced_since")).where(
+        F.col("unreferenced_since") < wall_clock(now - dt.timedelta(hours=retention_hours))
     )
 
 

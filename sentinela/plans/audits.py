@@ -3,6 +3,8 @@ zone duplicates and revisions, completeness and monitoring sketches."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from sentinela.operators import cursors as C
 from sentinela.operators import dimension as D
 from sentinela.operators import merging as M
 from sentinela.plans.context import RunContext
+from sentinela.sources import tables as TB
 
 
 def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,22 +79,10 @@ def missing_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expired_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files of the facts table that a vacuum with 240 hours' retention
-    would remove, after the facts are rebuilt from the raw zone on top of
-    the stored facts.
-
-    The rebuild replaces every disease part, so the first version's files
-    become unreferenced; they count as expired once older than the
-    retention at the run's clock.
-    """
-    from sentinela.plans.ingestion import raw_updates, seeded_facts
-
+    """Files in table storage that a vacuum on the run date would remove."""
     ctx = RunContext.of(spark, tables_dir)
-    table = seeded_facts(ctx)
-    table.overwrite(raw_updates(ctx))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{table.root}/data")
-    files = files.select("path", "length", "modificationTime").filter(F.col("path").endswith(".parquet"))
-    return A.expired_files(files, list(table.current_parts().values()), ctx.now)
+    midnight = dt.datetime.combine(ctx.as_of, dt.time())
+    return A.expired_files(ctx.table(TB.STORAGE_LOG), ctx.table(TB.STORAGE_FILES), midnight)
 
 
 def raw_write_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ CURSORS = "collect_cursors"
 RESPONSES = "fetch_responses"
 APPENDS = "raw_appends"
 FACTS = "case_weeks"
+STORAGE_LOG = "storage_log"
+STORAGE_FILES = "storage_files"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

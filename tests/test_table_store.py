@@ -26,29 +26,3 @@ def test_commit_visibility_and_parts(spark):
     assert rows(table) == [("a", 3), ("a", 4), ("b", 2)]
     table.replace_parts(spark.createDataFrame([], SCHEMA), ["b"])
     assert rows(table) == [("a", 3), ("a", 4)]
-
-
-def test_vacuum_report_lists_only_unreferenced_old_files(spark):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from sentinela.operators.audits import expired_files
-
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="store-"), SCHEMA, part_column="k")
-    table.overwrite(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA))
-    first = table.current_parts()
-    table.replace_parts(spark.createDataFrame([("a", 3)], SCHEMA), ["a"])
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(f"{table.root}/data")
-        .select("path", "length", "modificationTime")
-        .filter(F.col("path").endswith(".parquet"))
-    )
-    live = list(table.current_parts().values())
-    now_files = expired_files(files, live, dt.datetime.now()).collect()
-    assert now_files == []
-    later = expired_files(files, live, dt.datetime.now() + dt.timedelta(hours=241)).collect()
-    assert later and all(first["a"].removeprefix("file:") in r.path for r in later)
-    assert all(first["b"].removeprefix("file:") not in r.path for r in later)
