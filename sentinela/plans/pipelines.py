@@ -27,6 +27,7 @@ from sentinela.plans.context import RunContext
 from sentinela.schemas import CURSOR_SCHEMA, DIMENSION_SCHEMA
 from sentinela.sources import landing as L
 from sentinela.sources.table_store import VersionedTable
+from sentinela.sources.tables import SERVICE_HISTORY
 
 
 def cursor_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -73,6 +74,7 @@ def collect(
     run_id: str | None = None,
     write_cursors: bool = True,
     transport=None,
+    recorded: DataFrame | None = None,
 ) -> CollectResult:
     """One collection run over every key in scope.
 
@@ -81,7 +83,7 @@ def collect(
     of every request to the run log, lands successful bodies as new raw files
     and then writes the advanced cursors once. Requests go to ``transport``
     when given, else to ``sentinela.service.url`` when set, else to the
-    recorded answers.
+    ``recorded`` answers (by default those of the latest weekly runs).
     """
     spark = ctx.spark
     run_id = run_id or uuid.uuid4().hex[:12]
@@ -99,7 +101,7 @@ def collect(
         parallelism = int(spark.conf.get("sentinela.service.parallelism", "4"))
         fetched = FE.fetch_requests(params, transport, pace, parallelism)
     else:
-        fetched = FE.recorded_answers(params, ctx.responses)
+        fetched = FE.recorded_answers(params, ctx.responses if recorded is None else recorded)
     fetched.write.mode("overwrite").parquet(answers_root)
     answers = spark.read.parquet(answers_root)
 
@@ -161,12 +163,13 @@ def collect_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First run with no cursor table: create it empty, fetch the whole
-    history window for every key, land it, then write cursors."""
+    history window for every key, land it, then write cursors. Without a live
+    service, the recorded whole-year answers stand in."""
     ctx = RunContext.of(spark, tables_dir)
     table = cursor_table(spark, ctx.workspace_folder("cursors"))
     ensure_cursor_table(table)
     landing, log = run_folders(ctx)
-    collect(ctx, table, landing, log)
+    collect(ctx, table, landing, log, recorded=ctx.table(SERVICE_HISTORY))
     return table.read()
 
 

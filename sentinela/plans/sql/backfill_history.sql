@@ -14,7 +14,7 @@ _answers AS (
   LEFT JOIN (
     SELECT * FROM (
       SELECT *, row_number() OVER (PARTITION BY geocode, disease, ey_start ORDER BY requested_at DESC, request_id DESC) AS rn
-      FROM fetch_responses
+      FROM service_history
     ) WHERE rn = 1
   ) a ON a.geocode = pl.geocode AND a.disease = pl.disease AND a.ey_start = CAST(pl.year AS VARCHAR)
 ),

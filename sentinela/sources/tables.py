@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 REPORT_LINES = "geo_report_lines"
 CURSORS = "collect_cursors"
 RESPONSES = "fetch_responses"
+SERVICE_HISTORY = "service_history"
 APPENDS = "raw_appends"
 FACTS = "case_weeks"
 STORAGE_LOG = "storage_log"
