@@ -25,7 +25,8 @@ from .storage import documents, free_name, own_columns, stored
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
-FALSE_ALARMS = 0.005  # a rule accuses at most this share of good texts; keeps rare kinds of junk from passing as good
+TRUST = 500  # texts' worth of belief, before any are seen, that a rule rarely accuses good text; many texts outweigh it
+FALSE_ALARMS = 0.001  # the share of good texts that a rule accuses by that belief
 NOT_COUNTED = SPACES + bytes(range(0x80, 0xC0))  # white space and UTF-8 continuation bytes
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long, n_exclaims long"
@@ -123,8 +124,10 @@ class VoteModel:
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rules: tuple[str, ...], rounds: int = 200) -> VoteModel:
     """Estimate the rules' accuracies from distinct vote patterns and their counts.
 
-    Starts from the share of bad votes in each pattern; one document of weight
-    stands behind each accuracy from the start, so none becomes 0 or 1.
+    Starts from the patterns without a bad vote as good. Some documents' weight
+    stands behind each accuracy from the start, so none becomes 0 or 1. On good
+    text it is ``TRUST``: in a small collection a rare kind of junk that one rule
+    accuses stays junk, in a large one the votes show how often the rule is wrong.
     """
     if not len(patterns):
         return VoteModel(rules, 0.5, (tuple([0.5] * len(rules)),) * 2)
@@ -133,8 +136,7 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rules: tuple[str, ...],
     for _ in range(rounds):
         prior = ((good * counts).sum() + 1) / (counts.sum() + 2)
         weight = (good * counts)[:, None], ((1 - good) * counts)[:, None]
-        right_good = ((weight[0] * up).sum(0) + 0.9) / ((weight[0] * (up | down)).sum(0) + 1)
-        right_good = np.maximum(right_good, 1 - FALSE_ALARMS)
+        right_good = ((weight[0] * up).sum(0) + TRUST * (1 - FALSE_ALARMS)) / ((weight[0] * (up | down)).sum(0) + TRUST)
         right_bad = ((weight[1] * down).sum(0) + 0.5) / ((weight[1] * (up | down)).sum(0) + 1)
         odds = np.log(prior / (1 - prior)) + up @ np.log(right_good / (1 - right_bad)) + down @ np.log((1 - right_good) / right_bad)
         new = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))

@@ -43,6 +43,19 @@ def test_measures_and_verdicts(make_docs):
     assert not any(rows[i].kept for i in range(120, len(texts)))
 
 
+def test_a_rule_that_is_often_wrong_does_not_reject_alone():
+    rng = np.random.default_rng(3)
+    good = np.where(rng.random((20_000, 6)) < 0.003, -1, 1)  # made-up votes
+    good[:, 1] = np.where(rng.random(len(good)) < 0.1, -1, 1)
+    bad = np.where(rng.random((2000, 6)) < 0.5, -1, 1)
+    patterns, which = np.unique(np.vstack([good, bad]), axis=0, return_inverse=True)
+    model = quality.fit_votes(patterns, np.bincount(which.ravel()), tuple("abcdef"))
+    right_bad, right_good = map(np.array, model.right)
+    odds = np.log(model.prior / (1 - model.prior)) + (good > 0) @ np.log(right_good / (1 - right_bad)) + (good < 0) @ np.log((1 - right_good) / right_bad)
+    accused = good[:, 1] < 0
+    assert right_good[1] < 0.95 and (odds[accused] >= 0).mean() > 0.95
+
+
 def test_kept_documents_are_unchanged(make_docs):
     docs = make_docs(made_up_texts())
     clash = docs.withColumnRenamed("lang", "m").withColumnRenamed("source", "n words.")
