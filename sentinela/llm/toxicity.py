@@ -3,9 +3,10 @@
 The models spell words letter by letter: one as toxic texts do, one as ordinary
 texts do. Each letter's probability comes from counts of the ``ORDER`` bytes up
 to it, less a discount, and backs off to ever shorter endings. Only the longest
-endings are counted by class; all shorter ones are shared, so a rare spelling
-gets nearly the same probability from both models and decides nothing alone,
-while new forms of known toxic expressions are still recognised.
+endings are counted by class, in labelled texts; all shorter ones are shared and
+counted in every text, so a rare spelling gets nearly the same probability from
+both models and decides nothing alone, while new forms of known toxic
+expressions are still recognised.
 
 A word's evidence is its log-likelihood as toxic less that as ordinary. A text
 is judged by the log of the mean likelihood ratio of its words, which does not
@@ -13,14 +14,16 @@ grow with its length, and by its worst stretch of ``STRETCH`` words. Logistic
 regression, fitted to labelled texts that the counts have not seen, turns the
 two into a probability.
 
-Labelled rows are a bounded sample (``LABELLED`` of each class) and the models
-know the ``WORDS`` words that most of them use, which bounds what is broadcast.
-Every text is scored whole. Null and empty texts have no evidence and get the
+Labelled rows are a bounded sample (``LABELLED`` of each class); all their words
+count. A letter is evidence only where labelled texts have the bytes before it,
+so of the shorter endings the models hold just those that can follow there,
+which loses nothing and bounds what is broadcast. Every text is scored whole. Null and empty texts have no evidence and get the
 score that the regression gives to none; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,7 +36,6 @@ from .batches import portions
 from .storage import documents, stored
 
 LABELLED = 8_000
-WORDS = 100_000
 ORDER = 8  # bytes, which fit one 64-bit number
 DISCOUNT = 2.0  # of texts in which an ending occurs
 STRETCH = 6
@@ -132,13 +134,6 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(np.column_stack([np.ones(len(evidence)), evidence]) @ self.weights, -30, 30)))
 
 
-def fit_spelling(words: list[bytes], ordinary: np.ndarray, toxic: np.ndarray) -> Model:
-    """The models from how many texts of each class use each word."""
-    word, codes = endings(words)
-    both = (ordinary + toxic)[word]
-    return Model([Counts.of(code, both) for code in codes[:-1]], Counts.of(codes[-1], ordinary[word]), Counts.of(codes[-1], toxic[word]))
-
-
 def word_use(labelled: DataFrame) -> DataFrame:
     """In how many ordinary and toxic texts each word occurs."""
 
@@ -151,6 +146,65 @@ def word_use(labelled: DataFrame) -> DataFrame:
     return labelled.select("text", "toxic").mapInArrow(counted, "word binary, toxic int").groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
+def text_counts(docs: DataFrame) -> DataFrame:
+    """In how many texts each word occurs."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n: Counter[bytes] = Counter()
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(n), pa.binary()), pa.array(list(n.values()), pa.int64())], ["word", "n"])
+        for texts in (part for batch in batches for part in portions(batch["text"])):
+            n.update(w for t in texts.to_pylist() for w in set(words_of(t or b"")))
+            if len(n) > CACHED_WORDS:
+                yield rows()
+                n.clear()
+        yield rows()
+
+    return docs.select(F.encode("text", "UTF-8").alias("text")).mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def longest_endings(use: DataFrame) -> DataFrame:
+    """How often ordinary and toxic texts use each ending of ``ORDER`` bytes."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, codes = endings(batch["word"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(codes[-1].view(np.int64)), *[pa.array(batch[c].to_numpy()[word]) for c in ("ordinary", "toxic")]], ["ending", "ordinary", "toxic"])
+
+    return use.mapInArrow(counted, "ending long, ordinary long, toxic long").groupBy("ending").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def shorter_endings(use: DataFrame, begins: np.ndarray) -> DataFrame:
+    """How often texts use each shorter ending that can follow one of ``begins``,
+    the sorted beginnings of longest endings."""
+    known = use.sparkSession.sparkContext.broadcast([np.unique(begins & np.uint64((1 << 8 * k) - 1)) for k in range(ORDER - 1)])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for words in portions(batch["word"], 1 << 18):
+                word, codes = endings(words.to_pylist())
+                n = batch["n"].to_numpy()[at : at + len(words)][word]
+                at += len(words)
+                for size, (code, begin) in enumerate(zip(codes, known.value), 1):
+                    grams, which = np.unique(code, return_inverse=True)
+                    sums = np.bincount(which, n, len(grams)).astype(np.int64)
+                    follows = _find(begin, grams >> np.uint64(8)) < len(begin)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(follows.sum(), size, np.int32)), pa.array(grams[follows].view(np.int64)), pa.array(sums[follows])], ["size", "ending", "n"])
+
+    return use.mapInArrow(counted, "size int, ending long, n long").groupBy("size", "ending").agg(F.sum("n").alias("n"))
+
+
+def fit_spelling(docs: DataFrame, labelled: DataFrame) -> Model:
+    """The models from the words of labelled texts and of all documents."""
+    column = lambda table, name: table[name].to_numpy()
+    use = longest_endings(word_use(labelled)).toArrow()
+    codes = column(use, "ending").view(np.uint64)
+    ordinary, toxic = (Counts.of(codes, column(use, c)) for c in ("ordinary", "toxic"))
+    shared = shorter_endings(text_counts(docs), toxic.begins).toArrow()
+    size, ending, n = column(shared, "size"), column(shared, "ending").view(np.uint64), column(shared, "n")
+    return Model([Counts.of(ending[size == k], n[size == k]) for k in range(1, ORDER)], ordinary, toxic)
+
+
 def regression(evidence: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
     """Logistic regression by Newton steps, with a light pull towards zero."""
     x = np.column_stack([np.ones(len(evidence)), evidence])
@@ -190,8 +244,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Model:
     rows = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * most rows
     texts = stored(docs.join(rows, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic"), "labelled-texts")
     counted = texts.where(fold(F.col("doc_id")) != 1).withColumn("text", F.encode("text", "UTF-8"))
-    use = word_use(counted).orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "word").limit(WORDS).toPandas()
-    model = fit_spelling([bytes(w) for w in use["word"]], use["ordinary"].to_numpy(float), use["toxic"].to_numpy(float))
+    model = fit_spelling(docs, counted)
     seen = scored(texts.where(fold(F.col("doc_id")) == 1), model, "toxic").toPandas()
     model.weights = regression(seen[["ratio", "worst"]].to_numpy(float), seen["toxic"].to_numpy(float))
     return model

@@ -28,6 +28,18 @@ def test_held_out_texts_are_told_apart(make_docs, spark):
     assert not any(r.predicted for r in rows if r.doc_id >= 900)
 
 
+def test_all_words_and_all_texts_count(make_docs, spark):
+    common = " ".join("a" + "".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(110_000))
+    insults = ["zgrubbisha", "zgrubbishe", "zgrubbishi", "zgrubbisho"]  # invented, each in one text
+    docs = make_docs([common, common, *insults, *["zgrubbq"] * 50])
+    labelled = spark.createDataFrame([(t.encode(), int(t != common)) for t in (common, common, *insults)], "text binary, toxic int")
+    model = toxicity.fit_spelling(docs, labelled)
+    assert model.word_evidence([b"zgrubbishu"])[0] > 1
+    q, i = (toxicity.endings([w])[1][4][6] for w in (b"zgrubbq", b"zgrubbi"))  # "rubbq" and "rubbi"
+    share = lambda code: model.shared[4].probability(np.array([code]), np.zeros(1))[0]
+    assert share(q) > 5 * share(i) > 0
+
+
 def test_tables_without_rows(make_docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.toxicity(make_docs([]), none).count() == 0
