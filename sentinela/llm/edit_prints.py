@@ -4,8 +4,8 @@ Every text is copied letter by letter onto a longer string: at each step a
 random bit, shared by all texts and chosen by step and letter, says whether to
 move on to the next letter or to write the same one again. Two texts that differ
 by a few insertions or deletions walk apart and, within some steps, together
-again, so the strings differ in few places. Walks start anew every ``BLOCK``
-letters, which lets all parts of a long text be walked side by side.
+again, so the strings differ in few places. Each text is walked in one go, so
+all that follows an edit can meet again, however long the text.
 
 The fingerprint samples ``BITS`` places of that string. Each bit has a random
 sequence of places, of which it takes the last that lies within the string; so
@@ -27,19 +27,25 @@ from pyspark.sql import functions as F
 from .batches import portions
 from .storage import stored
 
-BLOCK = 2048
 BITS = 256
 BANDS = 16
 LETTERS = 256  # classes that code points are hashed to
-LANES = 1024  # blocks walked side by side
 _END = LETTERS  # written after the last letter
-_STEPS = 4 * BLOCK
+_STEPS = 8192  # after which the random moves recur
 
 _random = np.random.default_rng(20)
 _MOVES = _random.random((LETTERS, _STEPS)) < 0.5
-_MOVES[:, -1] = True
-# the step after the first move at or after each step
-_NEXT = (np.minimum.accumulate(np.where(_MOVES, np.arange(1, _STEPS + 1), _STEPS)[:, ::-1], axis=1)[:, ::-1]).astype(np.int16).ravel()
+
+
+def _next_steps() -> list[list[int]]:
+    """For each letter and step the step after the first move from there on, both
+    counted anew every ``_STEPS``. Rows share their numbers, which keeps them small."""
+    steps = np.arange(1, 2 * _STEPS + 1)
+    after = np.minimum.accumulate(np.where(np.tile(_MOVES, 2), steps, 2 * _STEPS)[:, ::-1], axis=1)[:, ::-1]
+    return np.arange(_STEPS).astype(object)[after[:, :_STEPS] % _STEPS].tolist()
+
+
+_NEXT = _next_steps()
 _BIT = _random.random((BITS, LETTERS + 1)) < 0.5
 
 
@@ -54,60 +60,25 @@ def _sampled_places() -> np.ndarray:
 _PLACES = _sampled_places()
 
 
-def walk(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The step at which each letter is first written: a row for each letter of
-    a block and one for its end. ``letters`` has a column for each block; blocks
-    come longest first."""
-    starts = np.full((BLOCK + 1, len(sizes)), _STEPS, np.int16)
-    step = np.zeros(len(sizes), np.int64)
-    active = np.searchsorted(-sizes, -np.arange(BLOCK + 1), "left")
-    for k in range(int(sizes.max(initial=0))):
-        n = active[k]
-        starts[k, :n] = step[:n]
-        step[:n] = _NEXT[letters[k, :n].astype(np.int64) * _STEPS + np.minimum(step[:n], _STEPS - 1)]
-    starts[sizes, np.arange(len(sizes))] = step
-    return starts
+def walk(letters: bytes) -> np.ndarray:
+    """The step at which each letter is first written, and the one after the last."""
+    at = 0
+    steps = np.array([0, *[at := row[at] for row in map(_NEXT.__getitem__, letters)]])
+    steps[1:] = np.cumsum(np.diff(steps) % _STEPS)
+    return steps
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
     """``BITS`` bits for each text, as rows of 64-bit numbers."""
-    out = np.zeros((len(texts), BITS // 64), np.uint64)
-    points = [np.frombuffer(t.encode("utf-32-le"), "<u4") for t in texts]
-    sizes = np.array([len(p) for p in points], np.int64)
-    blocks = -(-sizes // BLOCK)
-    at = 0
-    while at < len(texts):
-        stop = max(at + 1, int(np.searchsorted(np.cumsum(blocks[at:]), LANES, "right")) + at)
-        out[at:stop] = _some_fingerprints(points[at:stop], sizes[at:stop], blocks[at:stop])
-        at = stop
-    return out
-
-
-def _some_fingerprints(points: list[np.ndarray], sizes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    bits = np.zeros((len(points), BITS), bool)
-    some = np.flatnonzero(sizes)
-    if len(some):
-        first = np.cumsum(blocks) - blocks
-        length = np.full(int(blocks.sum()), BLOCK)
-        length[(first + blocks - 1)[some]] = (sizes - (blocks - 1) * BLOCK)[some]
-        flat = np.zeros(len(length) * BLOCK, np.uint8)
-        letter = np.concatenate(points).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)
-        flat[np.repeat(first * BLOCK - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())] = letter
-        order = np.argsort(-length, kind="stable")
-        lane = np.empty_like(order)
-        lane[order] = np.arange(len(order))
-        letters = np.ascontiguousarray(flat.reshape(-1, BLOCK)[order].T)
-        starts = walk(letters, length[order])
-        for bit in range(BITS):
-            place = _PLACES[bit][np.searchsorted(_PLACES[bit], 2 * sizes[some] - 1, "right") - 1]
-            column = lane[first[some] + place // (2 * BLOCK)]
-            step, low, high = place % (2 * BLOCK), np.zeros(len(some), np.int64), np.full(len(some), BLOCK)
-            while (low < high).any():  # the last letter that starts by this step
-                middle = (low + high + 1) >> 1
-                begun = starts[middle, column] <= step
-                low, high = np.where(begun, middle, low), np.where(begun, high, middle - 1)
-            ended = low >= length[order][column]
-            bits[some, bit] = _BIT[bit][np.where(ended, _END, letters[np.minimum(low, BLOCK - 1), column])]
+    bits, each = np.zeros((len(texts), BITS), bool), np.arange(BITS)
+    for i, text in enumerate(texts):
+        if text:
+            points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            letters = (points * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8)
+            place = _PLACES[each, (_PLACES < 2 * len(letters)).sum(1) - 1]
+            letter = np.searchsorted(walk(letters.tobytes()), place, "right") - 1  # the last that starts by then
+            written = np.where(letter < len(letters), letters[np.minimum(letter, len(letters) - 1)], _END)
+            bits[i] = _BIT[each, written]
     return np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
 
 
