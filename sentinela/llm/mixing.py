@@ -8,26 +8,27 @@ keeps of its tokens is the probability with which each of its documents is
 drawn. The draw depends only on a document's id and text, so a repeated run
 draws the same ones.
 
-The driver holds one number for each combination. Their count is bounded: of
-each marginal the ``NAMED`` largest values stand alone and the others share one
-entry. Null values count as a value of their own. A table whose documents have
+Every value of the three has a weight of its own. The combinations stay in a
+table with a row for each source, whose own scaling needs no other row; the
+driver holds one number for each language and topic and round, from which every
+pass repeats the scaling so far. Null values count as a value of their own. A table whose documents have
 no words is kept whole; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import documents, free_name, own_columns, stored
 
-NAMED = 200
 TEMPER = 0.7  # targets are token shares raised to this power: small values gain, large ones give way
 BUDGET = 0.8  # share of all tokens to keep
-OTHERS = "\0others"
 NONE = "\0none"
 
 TOPIC_WORDS = {
@@ -53,61 +54,80 @@ def topic_of(text: Column, topics: dict[str, str] = TOPIC_WORDS) -> Column:
     return out.otherwise("general")
 
 
-def tempered(sums: np.ndarray, power: float = TEMPER) -> np.ndarray:
-    """Target shares that lie between the given and equal ones."""
-    weights = np.where(sums > 0, sums, 0).astype(float) ** power * (sums > 0)
-    return weights / max(weights.sum(), 1e-300)
-
-
-def rake(tokens: np.ndarray, targets: list[np.ndarray], budget: float, rounds: int = 500) -> np.ndarray:
-    """Scale a table of sums to the target shares of each of its axes.
-
-    The result adds up to ``budget`` as far as the sums allow: no entry exceeds
-    what it has, so a share that is too large for its entries is met in part.
+def shares(sums: DataFrame, axis: str, given: dict[str, float] | None = None) -> DataFrame:
+    """The target share of each value of an axis: as given, else between the present and equal ones."""
+    totals = sums.groupBy(axis).agg(F.sum("tokens").cast("double").alias("total"))
+    if given is None:
+        weighed = totals.withColumn("weight", F.when(F.col("total") > 0, F.pow("total", F.lit(TEMPER))).otherwise(0.0))
+    else:
+        rows = sums.sparkSession.createDataFrame([(k, float(v)) for k, v in given.items()], f"`{axis}` string, weight double")
+        weighed = totals.join(rows, axis, "left").fillna(0.0, "weight")
+    whole = weighed.agg(F.sum("weight")).first()[0] or 1.0
+    return weighed.select(axis, (F.col("weight") / whole).alias("target"))
+
+
+def scaled(batch: pa.RecordBatch, names: list[list[str]], factors: list[list[np.ndarray]], start: float, budget: float) -> tuple[np.ndarray, ...]:
+    """Of a batch of sources: the source, language and topic (as numbers), tokens
+    and kept tokens of each combination, after the scaling that ``factors`` records."""
+    cells = batch["cells"]
+    source = pc.list_parent_indices(cells).to_numpy()
+    flat = cells.flatten()
+    codes = [pc.index_in(flat.field(i), pa.array(n, pa.string())).to_numpy() for i, n in enumerate(names)]
+    tokens = flat.field(2).to_numpy().astype(float)
+    target = batch["target"].to_numpy() * budget
+    kept = tokens * start
+    for done in factors:
+        total = np.bincount(source, kept, len(target))
+        kept = np.minimum(kept * (target / np.where(total > 0, total, 1))[source], tokens)
+        for code, factor in zip(codes, done):
+            kept = np.minimum(kept * factor[code], tokens)
+    return source, *codes, tokens, kept
+
+
+def rake(sums: DataFrame, targets: dict[str, dict[str, float]] | None = None, budget: float = BUDGET, rounds: int = 500) -> DataFrame:
+    """Scale token sums (source, lang, topic, tokens) to the target shares of each
+    axis; gives the share to keep (source, lang, topic, rate).
+
+    ``budget`` is the share of all tokens to keep. It is met as far as the sums
+    allow: no combination exceeds what it has, so a share that is too large for
+    its combinations is met in part. ``targets`` may give shares of an axis by
+    value; others are tempered.
     """
-    kept = tokens * min(1.0, budget / max(tokens.sum(), 1e-300))
-    for _ in range(rounds):
-        before = kept
-        for axis, target in enumerate(targets):
-            others = tuple(i for i in range(tokens.ndim) if i != axis)
-            factor = target * budget / np.maximum(kept.sum(others), 1e-300)
-            kept = np.minimum(kept * np.expand_dims(factor, others), tokens)
-        if np.abs(kept - before).max() <= 1e-9 * max(budget, 1):
+    given = targets or {}
+    cells = sums.groupBy("source").agg(F.collect_list(F.struct("lang", "topic", "tokens")).alias("cells"))
+    table = stored(cells.join(shares(sums, "source", given.get("source")), "source"), "source-sums")
+    whole = float(sums.agg(F.sum("tokens")).first()[0] or 0)
+    small = [shares(sums, axis, given.get(axis)).orderBy(axis).collect() for axis in AXES[1:]]
+    names, wanted = [[r[0] for r in rows] for rows in small], [np.array([r.target for r in rows]) * budget * whole for rows in small]
+    start = min(1.0, budget)
+
+    def kept_by(axis: int, factors: list[list[np.ndarray]]) -> np.ndarray:
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = np.zeros(len(names[axis]))
+            for batch in batches:
+                found = scaled(batch, names, factors, start, budget * whole)
+                out += np.bincount(found[1 + axis], found[-1], len(out))
+            yield pa.RecordBatch.from_arrays([pa.array([out.tolist()], pa.list_(pa.float64()))], ["kept"])
+
+        return np.sum([r.kept for r in table.mapInArrow(summed, "kept array<double>").collect()], axis=0)
+
+    factors: list[list[np.ndarray]] = []
+    for _ in range(rounds if whole else 0):
+        factors.append([])
+        for axis in range(2):
+            kept = kept_by(axis, factors)
+            factors[-1].append(wanted[axis] / np.where(kept > 0, kept, 1))
+        if len(factors) > 1 and all(np.allclose(new, old, 1e-7, 0) for new, old in zip(factors[-1], factors[-2])):
             break
-    return kept
-
 
-@dataclass(frozen=True)
-class Mix:
-    """The values of each axis and, for each combination, the share to keep."""
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            source, lang, topic, tokens, kept = scaled(batch, names, factors, start, budget * whole)
+            rate = np.where(tokens > 0, kept / np.where(tokens > 0, tokens, 1), 1.0)
+            values = [batch["source"].take(pa.array(source)), *[pa.array(n, pa.string()).take(pa.array(c)) for n, c in zip(names, (lang, topic))]]
+            yield pa.RecordBatch.from_arrays([*values, pa.array(np.round(rate, 12))], [*AXES, "rate"])
 
-    values: tuple[tuple[str, ...], ...]
-    rates: np.ndarray
-
-
-def fit_mix(counted: DataFrame, targets: dict[str, dict[str, float]] | None = None, budget: float = BUDGET) -> Mix:
-    """Fit the rates to the token sums of ``counted`` (source, lang, topic, tokens).
-
-    ``targets`` may give shares of an axis by value; others are tempered.
-    """
-    sums = stored(counted.groupBy(*AXES).agg(F.sum("tokens").alias("tokens")), "token-sums")
-    values, coded = [], sums
-    for axis in AXES:
-        named = [r[0] for r in sums.groupBy(axis).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), axis).limit(NAMED).collect()]
-        values.append((*named, OTHERS))
-        coded = coded.withColumn(axis, F.when(F.col(axis).isin(named), F.col(axis)).otherwise(OTHERS))
-    tokens = np.zeros([len(v) for v in values])
-    for row in coded.groupBy(*AXES).agg(F.sum("tokens").alias("tokens")).collect():
-        tokens[tuple(v.index(row[a]) for v, a in zip(values, AXES))] = row.tokens or 0
-    shares = []
-    for i, axis in enumerate(AXES):
-        own = tempered(tokens.sum(tuple(j for j in range(3) if j != i)))
-        if targets and axis in targets:
-            given = np.array([targets[axis].get(v, 0.0) for v in values[i]])
-            own = given / given.sum()
-        shares.append(own)
-    kept = rake(tokens, shares, budget * tokens.sum())
-    return Mix(tuple(values), np.where(tokens > 0, kept / np.maximum(tokens, 1e-300), 1.0))
+    return stored(table.mapInArrow(rated, "source string, lang string, topic string, rate double"), "keep-rates")
 
 
 def described(docs: DataFrame) -> Column:
@@ -116,12 +136,12 @@ def described(docs: DataFrame) -> Column:
     return F.struct(named("source"), named("lang"), topic_of(F.col("text")).alias("topic"), token_count(F.col("text")).alias("tokens"))
 
 
-def keep_rate(mix: Mix, about: Column) -> Column:
-    """The probability with which a document so described is drawn."""
-    place = lambda i, axis: F.coalesce(F.create_map(*[F.lit(x) for j, v in enumerate(mix.values[i]) for x in (v, j)])[about[axis]], F.lit(len(mix.values[i]) - 1))
-    a, b, c = (place(i, axis) for i, axis in enumerate(AXES))
-    rates = F.array(*[F.lit(float(x)) for x in np.round(mix.rates, 12).ravel()])
-    return F.element_at(rates, (a * mix.rates.shape[1] + b) * mix.rates.shape[2] + c + 1)
+def with_rate(docs: DataFrame, about: str, rate: str, targets: dict[str, dict[str, float]] | None, budget: float) -> DataFrame:
+    """``docs`` with the probability with which each, described in ``about``, is drawn."""
+    sums = stored(docs.select(f"{about}.*").groupBy(*AXES).agg(F.sum("tokens").alias("tokens")), "token-sums")
+    key = free_name(docs, "combination")
+    rates = rake(sums, targets, budget).select(F.struct(*AXES).alias(key), F.col("rate").alias(rate))
+    return docs.withColumn(key, F.struct(*[F.col(about)[a].alias(a) for a in AXES])).join(rates, key)
 
 
 def draw(docs: DataFrame, seed: int = 17) -> Column:
@@ -133,16 +153,16 @@ def mixed_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     """The drawn documents, with the columns they came with."""
     about = free_name(docs, "about")
     marked = docs.withColumn(about, described(docs))
-    mix = fit_mix(marked.select(f"{about}.*"), targets, budget)
-    return marked.where(draw(docs) < keep_rate(mix, F.col(about))).select(*own_columns(docs))
+    rate = free_name(marked, "rate")
+    return with_rate(marked, about, rate, targets, budget).where(draw(docs) < F.col(rate)).select(*own_columns(docs))
 
 
 def mix_report(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, budget: float = BUDGET) -> DataFrame:
     """Every document with what decides about it, its probability and the outcome."""
     slim = stored(docs.select("doc_id", draw(docs).alias("draw"), described(docs).alias("about")), "token-counts")
-    rate = keep_rate(fit_mix(slim.select("about.*"), targets, budget), F.col("about"))
+    rated, rate = with_rate(slim, "about", "rate", targets, budget), F.col("rate")
     clear = lambda c: F.nullif(F.col(f"about.{c}"), F.lit(NONE)).alias(c)
-    return slim.select("doc_id", clear("source"), clear("lang"), "about.topic", "about.tokens", rate.alias("keep_rate"), (F.col("draw") < rate).alias("sampled"))
+    return rated.select("doc_id", clear("source"), clear("lang"), "about.topic", "about.tokens", rate.alias("keep_rate"), (F.col("draw") < rate).alias("sampled"))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

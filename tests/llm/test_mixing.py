@@ -8,14 +8,24 @@ import pytest
 from sentinela.llm import mixing
 
 
-def test_raking_meets_all_marginals():
+def test_raking_meets_all_marginals(spark):
     rng = np.random.default_rng(0)
     tokens = rng.integers(500, 1500, (6, 4, 3)).astype(float)
-    targets = [mixing.tempered(tokens.sum(axes)) for axes in ((1, 2), (0, 2), (0, 1))]
-    kept = mixing.rake(tokens, targets, 0.5 * tokens.sum())
-    assert (kept <= tokens).all()
-    for target, axes in zip(targets, ((1, 2), (0, 2), (0, 1))):
-        assert kept.sum(axes) / kept.sum() == pytest.approx(target, abs=1e-6)
+    rows = [(*map(str, at), int(n)) for at, n in np.ndenumerate(tokens)]
+    kept = np.zeros(tokens.shape)
+    for r in mixing.rake(spark.createDataFrame(rows, "source string, lang string, topic string, tokens long"), budget=0.5).collect():
+        at = int(r.source), int(r.lang), int(r.topic)
+        kept[at] = r.rate * tokens[at]
+    assert (kept <= tokens).all() and kept.sum() == pytest.approx(0.5 * tokens.sum())
+    for axes in ((1, 2), (0, 2), (0, 1)):
+        target = tokens.sum(axes) ** mixing.TEMPER
+        assert kept.sum(axes) / kept.sum() == pytest.approx(target / target.sum(), abs=1e-6)
+
+
+def test_each_of_many_sources_has_its_own_share(make_docs):
+    docs = make_docs([(i, "word " * 20, "en", f"s{i % 300:03}", 1) for i in range(6000)])
+    drawn = mixing.mix_report(docs, {"source": {"s000": 0.5, "s299": 0.5}}, budget=0.005).where("keep_rate > 0").select("source", "keep_rate").distinct().collect()
+    assert {r.source: r.keep_rate for r in drawn} == pytest.approx({"s000": 0.75, "s299": 0.75})
 
 
 def test_drawn_documents_follow_the_shares(make_docs):
