@@ -1,15 +1,22 @@
-"""Order-insensitive comparison of result rows from Spark and DuckDB."""
+"""Test tables' folders, and order-insensitive comparison of result rows from
+Spark and DuckDB."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 
 
+def data_dir(scale: str) -> str:
+    """Folder of one bundled scale (``sf0.01``, ``odd`` ...)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _canon(v):
     if v is None:
         return None

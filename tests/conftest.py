@@ -1,5 +1,5 @@
-"""Shared fixtures: one local Spark session, the bundled tables' folders and
-the run parameters the bundled tables were recorded for."""
+"""Shared fixtures: one local Spark session with the run parameters the
+bundled tables were recorded for."""
 
 from __future__ import annotations
 
@@ -16,11 +16,6 @@ RUN_DATE = "2026-11-18"
 RUN_CLOCK = "2026-11-18T06:00:00"
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one bundled scale (``sf0.01``, ``odd`` ...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from sentinela.session import build_session

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from sentinela.functions.parsing import parse_fact_lines
 from sentinela.operators import audits
 from sentinela.operators import cursors as C

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from compare import data_dir
 from sentinela.plans import audits, ingestion
 from sentinela.plans.context import RunContext
 from sentinela.sources.parsed_zone import write_parsed_zone

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from sentinela.plans import audits, collection, ingestion
 from sentinela.operators import merging as M
 from sentinela.plans.context import RunContext

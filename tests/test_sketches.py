@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from sentinela.plans import audits
 from sentinela.plans.sql_statements import _expand
 

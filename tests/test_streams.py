@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from sentinela.operators import cursors as C
 from sentinela.operators import fetching as FE
 from sentinela.operators import merging as M
