@@ -12,6 +12,7 @@ equal fillings at once, and every piece then looks up its place by its length
 and its rank among the pieces of that length. Ranks are counted in random parts
 of each length, so that a very common length is spread over tasks.
 
+Names of special tokens in a text are read as the tokenizer reads them by default.
 Null and empty texts are one separator. Equal texts get places of their own.
 An empty table gives an empty result.
 """
@@ -20,23 +21,29 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .batches import portions
 from .storage import documents, stored
+from .words import binary_array, text_bytes
 
 SEQUENCE = 2048
 SEPARATOR = 0
-CACHED_WORDS = 400_000
-UNSAFE_SPACE = re.compile(r"\s(?!\S)")  # white space before white space or the end
-INNER_SPACE = re.compile(r"(?!^ )\s")
-SAFE_SPLIT = re.compile(r"(?<=\S)(?= \S)")
+CACHED_WORDS = 500_000
+SHORT = 64  # letters; only shorter parts of texts are kept encoded
+PORTION = 4 << 20
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+WORD_BYTES = np.isin(np.arange(256), list(string.ascii_letters.encode() + string.digits.encode()))
+MARKS = np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode()))
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -44,57 +51,86 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _between(ids: np.ndarray, end: int) -> Iterator[np.ndarray]:
-    at = 0
-    for stop in [*np.flatnonzero(ids == end).tolist(), len(ids)]:
-        yield ids[at:stop]
-        at = stop + 1
+def byte_letters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write bytes: printable
+    ones stand for themselves, the others are numbered from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def safe_cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their tokens: before a space or
+    around a line end that stands between two other characters (not where these
+    may be white space beyond ASCII), and between a word and a mark other than
+    an apostrophe."""
+    space = (data == 32) | (data - np.uint8(9) < 5) | (data - np.uint8(28) < 4)
+    wide = (data == 0xC2) | (data - np.uint8(0xE1) < 3)  # first byte of any other white space
+    alone = (data == 32) | (data == 10)
+    alone[1:] &= ~space[:-1]
+    alone[2:] &= data[:-2] != 0xC2
+    alone[3:] &= ~wide[:-3]
+    alone[:-1] &= ~(space | wide)[1:]
+    filled = ends[1:][ends[1:] > ends[:-1]]
+    alone[filled - 1] = False
+    alone[ends[:-1][ends[:-1] < len(data)]] = False
+    cuts = alone.copy()
+    cuts[1:] |= (alone & (data == 10))[:-1] | (WORD_BYTES[data[:-1]] & MARKS[data[1:]])
+    return cuts
 
 
 class WordEncoder:
-    """Token ids of whole texts from a cache of encoded words.
-
-    A byte-level BPE never joins text across a space that stands between two
-    other characters, so the parts there can be encoded alone and kept.
-    """
+    """Token ids of whole texts, each distinct part of which is encoded once."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        (self.line_end,) = self.ids("\n")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        parts = [self.parts(t) for t in texts]
-        new = set().union(*parts) - self.known.keys()
+        self.letters = byte_letters()
+
+    def encode(self, texts: pa.Array, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each followed by ``last``, and where each text's begin."""
+        data, ends = text_bytes(texts)
+        cuts = safe_cuts(data, ends)
+        for name in self.names:  # may hold white space, and may stand anywhere
+            for i in np.flatnonzero(pc.fill_null(pc.match_substring(texts, name), False).to_numpy(zero_copy_only=False)):
+                cuts[ends[i] : ends[i + 1]] = False
+        cuts[ends[:-1][ends[:-1] < len(data)]] = True
+        starts = np.flatnonzero(cuts)
+        parts = binary_array(data, np.append(starts, len(data))).dictionary_encode()
+        ids = [*self.looked_up(parts.dictionary.cast(pa.string()).to_pylist()), np.array([last], "<u4").tobytes()]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        code = np.insert(parts.indices.to_numpy(), np.searchsorted(starts, ends[1:]), len(ids) - 1)
+        length = size[code]
+        begin, stop = (np.cumsum(size) - size)[code], np.cumsum(length)
+        flat = np.frombuffer(b"".join(ids), "<u4")[np.repeat(begin - stop + length, length) + np.arange(stop[-1] if len(stop) else 0)]
+        return flat, np.concatenate(([0], stop[code == len(ids) - 1]))
+
+    def looked_up(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part as little-endian 32-bit numbers."""
+        new = [p for p in parts if p not in self.known]
+        found = dict(self.encoded(new))
+        ids = [found[p] if p in found else self.known[p] for p in parts]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, set().union(*parts)
-        self.known.update(self.encoded(new))
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
-
-    def encoded(self, parts: set[str]) -> Iterator[tuple[str, bytes]]:
-        """Encode parts a thousand at a time, as lines of one text; those with
-        white space other than a leading space are encoded alone."""
-        lines = [p for p in parts if p and not INNER_SPACE.search(p)]
-        for at in range(0, len(lines), 1000):
-            some = lines[at : at + 1000]
-            ids = np.array(self.ids("\n".join(some)), "<u4")
-            yield from zip(some, (x.tobytes() for x in _between(ids, self.line_end)), strict=True)
-        for p in parts.difference(lines):
+            self.known = {}
+        self.known.update((p, i) for p, i in found.items() if len(p) <= SHORT)
+        return ids
+
+    def encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Single Latin words go straight to the vocabulary's merges, all else through the whole tokenizer."""
+        words = [p for p in parts if LATIN_WORD.fullmatch(p)]
+        written = "\n".join(words).encode().decode("latin-1").translate({**self.letters, 10: "\n"}).split("\n") if words else []
+        merged = self.tokenizer.model.tokenize
+        for p, text in zip(words, written, strict=True):
+            yield p, np.array([token.id for token in merged(text)], "<u4").tobytes()
+        for p in set(parts).difference(words):
             yield p, np.array(self.ids(p), "<u4").tobytes()
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    @staticmethod
-    def parts(text: str) -> list[str]:
-        if UNSAFE_SPACE.search(text):
-            return SAFE_SPLIT.split(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in text else [text]
-
 
 @cache
 def word_encoder(path: str) -> WordEncoder:
@@ -108,24 +144,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        end = np.array([SEPARATOR], "<u4").tobytes()
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                rows = []
-                for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode([t or "" for t in batch["text"].to_pylist()])):
-                    ids += end
-                    n = len(ids) // 4
-                    starts = [0, *range(n % size or size, n, size)]
-                    for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                        part = ids[4 * a : 4 * b]
-                        rows.append((doc, piece, a, b - a, zlib.crc32(part), part))
-                doc, piece, start, length, crc, parts = zip(*rows)
-                columns = [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int32()), pa.array(crc, pa.int64())]
+        for batch in batches:
+            at = 0
+            for texts in portions(batch["text"], PORTION):
+                ids, begins = encoder.encode(texts, SEPARATOR)
+                total = np.diff(begins)
+                pieces = -(-total // size)
+                row = np.repeat(np.arange(len(texts)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                first = (total - 1) % size + 1  # only the first piece may be shorter
+                start = np.where(piece == 0, 0, first[row] + (piece - 1) * size)
+                length = np.where(piece == 0, first[row], size)
+                ends = np.append(begins[row] + start, begins[-1])
+                crc = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])]
+                columns = [batch["doc_id"].slice(at, len(texts)).take(pa.array(row)).cast(pa.int64()), pa.array(piece, pa.int32()), pa.array(start), pa.array(length, pa.int32()), pa.array(crc, pa.int64())]
                 if with_ids:
-                    values = pa.array(np.frombuffer(b"".join(parts), "<i4"))
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()), values))
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view("<i4"))))
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in schema.split(", ")])
+                at += len(texts)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 

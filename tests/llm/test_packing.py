@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sentinela.llm import packing
@@ -14,13 +15,11 @@ from sentinela.llm import packing
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(packing.tokenizer_file())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(packing.tokenizer_file())
 
 
 ODD_TEXTS = [
-    None, "", " ", "a  b", " x\n\n y  ", "\n", "a \n b", "I'm  'll x's\r\n  ok", "a\x1c b \x85 c", "é\xa0 b", "<|endoftext|> a", "a\0b c",
+    None, "", " ", "a  b", " x\n\n y  ", "\n", "a \n b", "I'm  'll x's\r\n  ok", "a\x1c b \x85 c", "é\xa0 b", "<|endoftext|> a", "a <|endoftext|> b", " <|endoftext|>", "a\0b c",
     "tab\tand  \t spaces ", "日本語 テキスト", "word " * 9000, "x" * 5000,
 ]
 
@@ -29,8 +28,12 @@ def test_words_encode_like_whole_texts(tokenizer):
     encoder = packing.WordEncoder(packing.tokenizer_file())
     rng = np.random.default_rng(8)
     mixed = ["".join(rng.choice(list("ab '.,1é\n\t  s")) for _ in range(60)) for _ in range(400)]
-    for text, ids in zip(mixed + ODD_TEXTS[1:], encoder.encode(mixed + ODD_TEXTS[1:])):
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    mixed += ["".join(rng.choice(["é", "\xa0", "\u2003", "\u3000", "\x85", " ", " ", "\n", "a", "¿", "“", "<|endoftext|>"]) for _ in range(40)) for _ in range(400)]
+    for texts in (mixed, ODD_TEXTS, ODD_TEXTS[:1], [], mixed):
+        ids, begins = encoder.encode(pa.array(["cut off", *texts], pa.string()).slice(1), 0)
+        assert len(begins) == len(texts) + 1
+        for text, a, b in zip(texts, begins, begins[1:]):
+            assert ids[a:b].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], text
 
 
 def test_pieces_cover_all_tokens_without_gaps(make_docs, tokenizer):
@@ -59,6 +62,50 @@ def test_two_pieces_replace_a_loose_one():
     assert sorted((n, k, s) for n, _, k, s, _ in places) == [(2, 2, 0), (3, 1, 1), (6, 1, 0)]
 
 
+def plain_two_fit(lengths, size):
+    """The same packing, one piece and one sequence at a time."""
+    left, filled = sorted(lengths, reverse=True), []
+    while left:
+        chosen = []
+        for n in list(left):
+            if n <= size - sum(chosen):
+                chosen.append(n)
+                left.remove(n)
+        gap = size - sum(chosen) + chosen[-1]
+        pairs = [(a + b, a, b) for i, a in enumerate(left) for b in left[i + 1 :] if a + b <= gap]
+        if pairs and sum(chosen) < size and max(pairs)[0] > chosen[-1]:
+            _, a, b = max(pairs)
+            left.remove(a)
+            left.remove(b)
+            left = sorted([*left, chosen.pop()], reverse=True)
+            chosen += [a, b]
+        filled.append(sum(chosen))
+    return filled
+
+
+def test_as_tight_as_packing_one_by_one():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        size = int(rng.integers(5, 60))
+        lengths = rng.integers(1, size + 1, rng.integers(1, 80)).tolist()
+        places = packing.best_two_fit(np.bincount(lengths, minlength=size + 1))
+        plain = plain_two_fit(lengths, size)
+        sequences = packing_sizes(places, np.bincount(lengths, minlength=size + 1))
+        assert sum(sequences) == sum(lengths) and max(sequences) <= size
+        assert len(sequences) <= len(plain) + 1
+
+
+def packing_sizes(places, counts):
+    """How full each sequence is, by looking up every piece."""
+    filled: dict[int, int] = {}
+    for n in np.flatnonzero(counts):
+        own = sorted(p for p in places if p[0] == n)
+        for rank in range(counts[n]):
+            _, first, each, sequence, _ = [p for p in own if p[1] <= rank][-1]
+            filled[sequence + (rank - first) // each] = filled.get(sequence + (rank - first) // each, 0) + n
+    return list(filled.values())
+
+
 def test_sequences_are_nearly_as_few_as_possible():
     counts = np.bincount(np.minimum(np.random.default_rng(0).lognormal(6, 1, 50_000).astype(int) + 1, 2048), minlength=2049)
     places = packing.best_two_fit(counts)
