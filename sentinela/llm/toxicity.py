@@ -3,10 +3,11 @@
 The models spell words letter by letter: one as toxic texts do, one as ordinary
 texts do. Each letter's probability comes from counts of the ``ORDER`` bytes up
 to it, less a discount, and backs off to ever shorter endings. Only the longest
-endings are counted by class, in labelled texts; all shorter ones are shared and
-counted in every text, so a rare spelling gets nearly the same probability from
-both models and decides nothing alone, while new forms of known toxic
-expressions are still recognised.
+endings are counted by class, in labelled texts. All shorter ones are shared by
+both models and taken from the words of every text; they count by how many
+different bytes stand before them, not by how often they occur. So a rare spelling
+gets nearly the same probability from both models and decides nothing alone,
+while new forms of known toxic expressions are still recognised.
 
 A word's evidence is its log-likelihood as toxic less that as ordinary. A text
 is judged by the log of the mean likelihood ratio of its words, which does not
@@ -15,20 +16,22 @@ regression, fitted to labelled texts that the counts have not seen, turns the
 two into a probability.
 
 Labelled rows are a bounded sample (``LABELLED`` of each class); all their words
-count. A letter is evidence only where labelled texts have the bytes before it,
-so of the shorter endings the models hold just those that can follow there,
-which loses nothing and bounds what is broadcast. Every text is scored whole. Null and empty texts have no evidence and get the
-score that the regression gives to none; an empty table gives an empty result.
+count. A letter is evidence only where labelled texts have it after the same
+bytes, so unknown words decide nothing. Of the shorter endings the models hold
+just those that can follow there, which loses nothing and bounds what is broadcast. Every text is scored whole.
+Null and empty texts have no evidence and get the score that the regression gives
+to none. Equal texts get equal scores; repeated rows of one document count as
+often as they occur. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +40,8 @@ from .storage import documents, stored
 
 LABELLED = 8_000
 ORDER = 8  # bytes, which fit one 64-bit number
-DISCOUNT = 2.0  # of texts in which an ending occurs
+DISCOUNT = 2.0  # of texts in which a longest ending occurs
+SHARED_DISCOUNT = 0.75  # of bytes before a shorter one
 STRETCH = 6
 FOLDS = 5
 CACHED_WORDS = 300_000
@@ -81,14 +85,14 @@ class Counts:
     leave: np.ndarray
 
     @classmethod
-    def of(cls, codes: np.ndarray, weight: np.ndarray) -> Counts:
+    def of(cls, codes: np.ndarray, weight: np.ndarray, discount: float) -> Counts:
         grams, which = np.unique(codes, return_inverse=True)
         begins, begin = np.unique(grams >> np.uint64(8), return_inverse=True)
         n = np.bincount(which, weight, len(grams))
         total = np.maximum(np.bincount(begin, n, len(begins)), 1e-9)
-        left = np.bincount(begin, np.minimum(n, DISCOUNT), len(begins))
+        left = np.bincount(begin, np.minimum(n, discount), len(begins))
         leave = np.where(total > 1e-9, left / total, 1.0)
-        return cls(grams, np.append(np.maximum(n - DISCOUNT, 0) / total[begin], 0).astype(np.float32), begins, np.append(leave, 1).astype(np.float32))
+        return cls(grams, np.append(np.maximum(n - discount, 0) / total[begin], 0).astype(np.float32), begins, np.append(leave, 1).astype(np.float32))
 
     def probability(self, codes: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         return self.share[_find(self.grams, codes)] + self.leave[_find(self.begins, codes >> np.uint64(8))] * shorter
@@ -99,13 +103,12 @@ class Model:
     shared: list[Counts]
     ordinary: Counts
     toxic: Counts
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
     known: dict[bytes, float] = field(default_factory=dict)
 
     def word_evidence(self, words: list[bytes]) -> np.ndarray:
         """The log-likelihood ratio of each word."""
         word, codes = endings(words)
-        counted = np.flatnonzero(_find(self.toxic.begins, codes[-1] >> np.uint64(8)) < len(self.toxic.begins))
+        counted = np.flatnonzero(_find(self.toxic.grams, codes[-1]) < len(self.toxic.grams))
         shorter = np.full(len(counted), 1 / 256)
         for counts, code in zip(self.shared, codes):
             shorter = counts.probability(code[counted], shorter)
@@ -130,9 +133,6 @@ class Model:
                 found[i] = np.log(np.exp(np.clip(ratio, -20, 20)).mean()), (sums[width:] - sums[:-width]).max() / STRETCH
         return found
 
-    def scores(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(np.column_stack([np.ones(len(evidence)), evidence]) @ self.weights, -30, 30)))
-
 
 def word_use(labelled: DataFrame) -> DataFrame:
     """In how many ordinary and toxic texts each word occurs."""
@@ -146,20 +146,20 @@ def word_use(labelled: DataFrame) -> DataFrame:
     return labelled.select("text", "toxic").mapInArrow(counted, "word binary, toxic int").groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """In how many texts each word occurs."""
+def text_words(docs: DataFrame) -> DataFrame:
+    """The different words of all texts."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n: Counter[bytes] = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(n), pa.binary()), pa.array(list(n.values()), pa.int64())], ["word", "n"])
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: set[bytes] = set()
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary())], ["word"])
         for texts in (part for batch in batches for part in portions(batch["text"])):
-            n.update(w for t in texts.to_pylist() for w in set(words_of(t or b"")))
-            if len(n) > CACHED_WORDS:
+            words.update(w for t in texts.to_pylist() for w in words_of(t or b""))
+            if len(words) > CACHED_WORDS:
                 yield rows()
-                n.clear()
+                words.clear()
         yield rows()
 
-    return docs.select(F.encode("text", "UTF-8").alias("text")).mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(F.encode("text", "UTF-8").alias("text")).mapInArrow(found, "word binary").distinct()
 
 
 def longest_endings(use: DataFrame) -> DataFrame:
@@ -173,25 +173,21 @@ def longest_endings(use: DataFrame) -> DataFrame:
     return use.mapInArrow(counted, "ending long, ordinary long, toxic long").groupBy("ending").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def shorter_endings(use: DataFrame, begins: np.ndarray) -> DataFrame:
-    """How often texts use each shorter ending that can follow one of ``begins``,
-    the sorted beginnings of longest endings."""
-    known = use.sparkSession.sparkContext.broadcast([np.unique(begins & np.uint64((1 << 8 * k) - 1)) for k in range(ORDER - 1)])
+def shorter_endings(words: DataFrame, begins: np.ndarray) -> DataFrame:
+    """How many different bytes stand before each shorter ending, of those that
+    can follow one of ``begins``, the sorted beginnings of longest endings."""
+    known = words.sparkSession.sparkContext.broadcast([np.unique(begins & np.uint64((1 << 8 * k) - 1)) for k in range(ORDER - 1)])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for words in portions(batch["word"], 1 << 18):
-                word, codes = endings(words.to_pylist())
-                n = batch["n"].to_numpy()[at : at + len(words)][word]
-                at += len(words)
-                for size, (code, begin) in enumerate(zip(codes, known.value), 1):
-                    grams, which = np.unique(code, return_inverse=True)
-                    sums = np.bincount(which, n, len(grams)).astype(np.int64)
-                    follows = _find(begin, grams >> np.uint64(8)) < len(begin)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(follows.sum(), size, np.int32)), pa.array(grams[follows].view(np.int64)), pa.array(sums[follows])], ["size", "ending", "n"])
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (part for batch in batches for part in portions(batch["word"], 1 << 19)):
+            _, codes = endings(some.to_pylist())
+            for size, (longer, begin) in enumerate(zip(codes[1:], known.value), 1):
+                longer = np.unique(longer)
+                ending = longer & np.uint64((1 << 8 * size) - 1)
+                follows = _find(begin, ending >> np.uint64(8)) < len(begin)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(follows.sum(), size, np.int32)), pa.array(ending[follows].view(np.int64)), pa.array((longer >> np.uint64(8 * size))[follows].astype(np.int32))], ["size", "ending", "before"])
 
-    return use.mapInArrow(counted, "size int, ending long, n long").groupBy("size", "ending").agg(F.sum("n").alias("n"))
+    return words.mapInArrow(found, "size int, ending long, before int").distinct().groupBy("size", "ending").agg(F.count("*").alias("n"))
 
 
 def fit_spelling(docs: DataFrame, labelled: DataFrame) -> Model:
@@ -199,10 +195,11 @@ def fit_spelling(docs: DataFrame, labelled: DataFrame) -> Model:
     column = lambda table, name: table[name].to_numpy()
     use = longest_endings(word_use(labelled)).toArrow()
     codes = column(use, "ending").view(np.uint64)
-    ordinary, toxic = (Counts.of(codes, column(use, c)) for c in ("ordinary", "toxic"))
-    shared = shorter_endings(text_counts(docs), toxic.begins).toArrow()
+    ordinary, toxic = (Counts.of(codes, column(use, c), DISCOUNT) for c in ("ordinary", "toxic"))
+    toxic.grams, toxic.begins = ordinary.grams, ordinary.begins  # equal, so they travel once
+    shared = shorter_endings(text_words(docs), toxic.begins).toArrow()
     size, ending, n = column(shared, "size"), column(shared, "ending").view(np.uint64), column(shared, "n")
-    return Model([Counts.of(ending[size == k], n[size == k]) for k in range(1, ORDER)], ordinary, toxic)
+    return Model([Counts.of(ending[size == k], n[size == k], SHARED_DISCOUNT) for k in range(1, ORDER)], ordinary, toxic)
 
 
 def regression(evidence: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -217,16 +214,15 @@ def regression(evidence: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.n
     return weights
 
 
-def scored(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
-    """The columns ``keep`` with the evidence and the score of each text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def measured(docs: DataFrame, model: Broadcast[Model], *keep: str) -> DataFrame:
+    """The columns ``keep`` with the evidence of each text: ``ratio`` and ``worst``."""
 
-    def measured(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.evidence([t or b"" for t in part.to_pylist()]) for part in portions(texts)]
+    def evidence(texts: pa.Array) -> pa.Array:
+        parts = [model.value.evidence([t or b"" for t in part.to_pylist()]) for part in portions(texts)]
         found = np.concatenate([np.zeros((0, 2)), *parts])
-        return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(shared.value.scores(found))], ["ratio", "worst", "score"])
+        return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["ratio", "worst"])
 
-    measure = F.arrow_udf(measured, "ratio double, worst double, score double").asNondeterministic()
+    measure = F.arrow_udf(evidence, "ratio double, worst double").asNondeterministic()
     return docs.select(*keep, measure(F.encode("text", "UTF-8")).alias("found")).select(*keep, "found.*")
 
 
@@ -234,8 +230,8 @@ def fold(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")), F.lit(0)) % FOLDS
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Model:
-    """Fit the models to a bounded sample of the labelled documents.
+def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> tuple[Broadcast[Model], np.ndarray]:
+    """Fit the models and the regression's weights to a bounded sample of the labelled documents.
 
     Fold 0 is left out. Fold 1 fits the regression, the others the counts.
     """
@@ -244,15 +240,16 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Model:
     rows = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * most rows
     texts = stored(docs.join(rows, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic"), "labelled-texts")
     counted = texts.where(fold(F.col("doc_id")) != 1).withColumn("text", F.encode("text", "UTF-8"))
-    model = fit_spelling(docs, counted)
-    seen = scored(texts.where(fold(F.col("doc_id")) == 1), model, "toxic").toPandas()
-    model.weights = regression(seen[["ratio", "worst"]].to_numpy(float), seen["toxic"].to_numpy(float))
-    return model
+    model = docs.sparkSession.sparkContext.broadcast(fit_spelling(docs, counted))
+    seen = measured(texts.where(fold(F.col("doc_id")) == 1), model, "toxic").toPandas()
+    return model, regression(seen[["ratio", "worst"]].to_numpy(float), seen["toxic"].to_numpy(float))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score and prediction for every document."""
-    found = scored(docs, train(docs, labels), "doc_id")
+    model, (constant, ratio, worst) = train(docs, labels)
+    evidence = constant + F.col("ratio") * ratio + F.col("worst") * worst
+    found = measured(docs, model, "doc_id").withColumn("score", 1 / (1 + F.exp(-F.greatest(F.least(evidence, F.lit(30.0)), F.lit(-30.0)))))
     return found.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
