@@ -32,6 +32,7 @@ from .storage import stored
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 TILE = 8  # levels in a tile
 STEP = 33  # bytes
+PARTS = 256
 ALONE, LEFT, RIGHT = "00", "01", "02"
 
 
@@ -123,23 +124,24 @@ def ways_up(nodes: DataFrame) -> DataFrame:
     return ways.where("level = 0").select("tree", "place", "way")
 
 
-def with_ways(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` (tree, digest and more) with the way up and the ``top`` hash of their tree."""
+def with_ways(rows: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` (tree, digest and more) with their ``place`` and ``way`` up, and each tree's ``top`` hash."""
     leaves = numbered(rows, *order)
     nodes = tree_nodes(leaves.select("tree", "height", "place", "digest"))
-    tops = nodes.where("level = height").select("tree", F.col("digest").alias("top"))
-    return leaves.drop("height").join(ways_up(nodes), ["tree", "place"]).join(tops, "tree").drop("place")
+    return leaves.drop("height").join(ways_up(nodes), ["tree", "place"]), nodes.where("level = height").select("tree", F.col("digest").alias("top"))
 
 
 def proofs(docs: DataFrame, *keep: str) -> DataFrame:
     """Each document's leaf and the ``way`` that proves it: (doc_id, leaf, subroot,
     root, way), and the columns ``keep`` of ``docs``, which these names must not clash with."""
     language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))  # null sorts first
-    leaves = docs.select("doc_id", *keep, language.alias("tree"), leaf_hash().alias("digest"))
-    low = with_ways(leaves, "doc_id", "digest")
-    high = with_ways(low.select("tree", "top").distinct().select(F.lit("").alias("tree"), F.col("tree").alias("language"), F.col("top").alias("digest")), "language")
-    high = high.select(F.col("language").alias("tree"), F.col("top").alias("root"), F.col("way").alias("rest"))
-    return low.join(high, "tree").select("doc_id", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root", F.concat("way", "rest").alias("way"), *keep)
+    low, tops = with_ways(docs.select("doc_id", *keep, language.alias("tree"), leaf_hash().alias("digest")), "doc_id", "digest")
+    high, root = with_ways(tops.select(F.lit("").alias("tree"), F.col("tree").alias("language"), F.col("top").alias("digest")), "language")
+    # one row for each language, dealt out so that no task gets all documents of a common one
+    ends = high.join(root, "tree").select(F.col("language").alias("tree"), F.col("digest").alias("subroot"), F.col("top").alias("root"), F.col("way").alias("rest"))
+    ends = ends.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    whole = low.withColumn("part", (F.col("place") % PARTS).cast("int")).join(ends, ["tree", "part"])
+    return whole.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.concat("way", "rest").alias("way"), *keep)
 
 
 def _over_steps(way: str, start: Column, each: Callable[[Column, Column, Column], Column]) -> Column:
