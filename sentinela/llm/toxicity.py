@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from .batches import portions
 from .storage import documents, stored
+from .words import byte_kinds, split_words
 
 LABELLED = 8_000
 ORDER = 8  # bytes, which fit one 64-bit number
@@ -47,6 +48,7 @@ FOLDS = 5
 CACHED_WORDS = 300_000
 _MARKS = b"!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~0123456789"
 _PLAIN = bytes.maketrans(_MARKS, b" " * len(_MARKS))
+KINDS = byte_kinds(_MARKS + b" \t\n\r\x0b\x0c")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -116,21 +118,27 @@ class Model:
         ratio = np.log(self.toxic.probability(longest, shorter)) - np.log(self.ordinary.probability(longest, shorter))
         return np.bincount(word[counted], ratio, len(words))
 
-    def evidence(self, texts: list[bytes]) -> np.ndarray:
-        """For each text, the log of its words' mean ratio and its worst stretch."""
-        split = [words_of(t) for t in texts]
-        new = set().union(*split) - self.known.keys() if split else set()
+    def ratios(self, words: pa.Array) -> np.ndarray:
+        """``word_evidence`` of different words, of which known ones are looked up."""
+        spelled = words.to_pylist()
+        new = [w for w in spelled if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, set().union(*split)
+            self.known, new = {}, spelled
         if new:
-            self.known.update(zip(new, self.word_evidence(list(new)).tolist()))
-        found = np.zeros((len(texts), 2))
-        for i, words in enumerate(split):
-            if words:
-                ratio = np.fromiter(map(self.known.__getitem__, words), float, len(words))
-                sums = np.concatenate(([0.0], np.cumsum(ratio)))
-                width = min(STRETCH, len(words))
-                found[i] = np.log(np.exp(np.clip(ratio, -20, 20)).mean()), (sums[width:] - sums[:-width]).max() / STRETCH
+            self.known.update(zip(new, self.word_evidence(new).tolist()))
+        return np.fromiter(map(self.known.__getitem__, spelled), float, len(spelled))
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the log of its words' mean ratio and its worst stretch."""
+        words, found = split_words(texts, KINDS), np.zeros((len(texts), 2))
+        ratio = self.ratios(words.spellings)[words.code]
+        filled, first, n = np.unique(words.row, return_index=True, return_counts=True)
+        if len(filled):
+            found[filled, 0] = np.log(np.add.reduceat(np.exp(np.clip(ratio, -20, 20)), first) / n)
+            sums, at = np.concatenate(([0.0], np.cumsum(ratio))), np.arange(len(ratio))
+            end = np.minimum(at + STRETCH, np.repeat(first + n, n))
+            whole = (end - at == STRETCH) | (at == np.repeat(first, n))  # a shorter text is one stretch
+            found[filled, 1] = np.maximum.reduceat(np.where(whole, sums[end] - sums[at], -np.inf), first) / STRETCH
         return found
 
 
@@ -153,7 +161,7 @@ def text_words(docs: DataFrame) -> DataFrame:
         words: set[bytes] = set()
         rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary())], ["word"])
         for texts in (part for batch in batches for part in portions(batch["text"])):
-            words.update(w for t in texts.to_pylist() for w in words_of(t or b""))
+            words.update(split_words(texts, KINDS).spellings.to_pylist())
             if len(words) > CACHED_WORDS:
                 yield rows()
                 words.clear()
@@ -218,7 +226,7 @@ def measured(docs: DataFrame, model: Broadcast[Model], *keep: str) -> DataFrame:
     """The columns ``keep`` with the evidence of each text: ``ratio`` and ``worst``."""
 
     def evidence(texts: pa.Array) -> pa.Array:
-        parts = [model.value.evidence([t or b"" for t in part.to_pylist()]) for part in portions(texts)]
+        parts = [model.value.evidence(part) for part in portions(texts)]
         found = np.concatenate([np.zeros((0, 2)), *parts])
         return pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["ratio", "worst"])
 
