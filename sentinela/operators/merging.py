@@ -1,8 +1,8 @@
 """Upserts: newest row per key, cursor merges and fact-table merges.
 
 Spark has no MERGE on plain files, so each merge is expressed as joins and
-a union whose result is written as a new table version (see
-``sentinela.sources.tables_store``).
+a union whose result replaces the partitions it belongs to (see
+``sentinela.sources.stored_tables``).
 """
 
 from __future__ import annotations

@@ -7,8 +7,9 @@ DataFrames and tables so that batch, stream and recovery runs reuse them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentinela.operators import cursors as C
 from sentinela.operators import gating as G
@@ -18,69 +19,68 @@ from sentinela.plans.context import RunContext
 from sentinela.schemas import FACT_NAMES, FACTS_TABLE_SCHEMA
 from sentinela.sources.landing import landed_raw_lines
 from sentinela.sources.raw_zone import file_headers, parsed_lines, raw_lines
-from sentinela.sources.table_store import VersionedTable
+from sentinela.sources.stored_tables import StoredTable
 
 QUARANTINE_COLUMNS = ("path", "line_no", "line", "reason")
+QUARANTINE_SCHEMA = T.StructType().add("path", "string").add("line_no", "integer").add("line", "string").add("reason", "string").add("disease", "string")
 
 
-def facts_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The weekly facts table, one part per disease."""
-    return VersionedTable(spark, root, FACTS_TABLE_SCHEMA, part_column="disease")
+def fact_parts() -> tuple[Column, Column]:
+    """Facts are stored by disease and by the year in their id, so a key never changes its partition."""
+    return F.col("disease"), F.floor(F.col("id") / 100) % 10_000
 
 
-def quarantine_table(spark: SparkSession, root: str) -> VersionedTable:
-    from pyspark.sql import types as T
+def facts_table(spark: SparkSession, path: str) -> StoredTable:
+    """The weekly facts table, by disease and year."""
+    return StoredTable(spark, path, FACTS_TABLE_SCHEMA, fact_parts())
 
-    schema = T.StructType(
-        [
-            T.StructField("path", T.StringType()),
-            T.StructField("line_no", T.IntegerType()),
-            T.StructField("line", T.StringType()),
-            T.StructField("reason", T.StringType()),
-            T.StructField("disease", T.StringType()),
-        ]
-    )
-    return VersionedTable(spark, root, schema, part_column="disease")
 
+def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, QUARANTINE_SCHEMA)
 
-def seeded_facts(ctx: RunContext) -> VersionedTable:
-    """A facts table in a fresh work folder holding the input facts as its
-    first version (the table as earlier loads left it)."""
+
+def upsert_into(facts: StoredTable, updates: DataFrame) -> None:
+    """Upsert one row per key, rewriting only the diseases and years that have updates."""
+    parts = facts.parts_of(updates)
+    facts.replace(M.upsert(facts.read(parts), updates), parts)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Lines that fail the schema and rows without an id, with the reason."""
+    bad = parsed.filter(~F.col("ok") | F.col("id").isNull())
+    return bad.select(*QUARANTINE_COLUMNS[:3], F.coalesce("reason", F.lit("null_id")).alias("reason"), "disease")
+
+
+def seeded_facts(ctx: RunContext) -> StoredTable:
+    """A facts table in a fresh work folder holding the input facts (the table
+    as earlier loads left it)."""
     table = facts_table(ctx.spark, ctx.workspace_folder("facts"))
     table.overwrite(ctx.facts)
     return table
 
 
 def ingest_lines(
-    lines: DataFrame, facts: VersionedTable, quarantine: VersionedTable | None, diseases: tuple[str, ...]
+    lines: DataFrame, facts: StoredTable, quarantine: StoredTable | None, diseases: tuple[str, ...]
 ) -> dict[str, int]:
     """Parse raw lines, quarantine bad ones, upsert the newest row per key.
 
     ``lines`` holds ``path``, ``line_no``, ``line``, ``line_at`` of the files
     to load. Lines that fail the schema and rows without an id are
-    quarantined. Kept rows reduce to one per (disease, id); only diseases
-    with kept rows are rewritten, the others keep their current version.
-    Returns the number of keys loaded per disease.
+    quarantined. Kept rows reduce to one per (disease, id); only diseases and
+    years with kept rows are rewritten. Returns the number of keys loaded per
+    disease.
     """
     parsed = parsed_lines(lines).checkpoint(eager=True)
     if quarantine is not None:
-        bad = parsed.filter(~F.col("ok") | F.col("id").isNull()).select(
-            *QUARANTINE_COLUMNS[:3],
-            F.coalesce("reason", F.lit("null_id")).alias("reason"),
-            "disease",
-        )
-        quarantine.overwrite(bad)
+        quarantine.overwrite(rejected(parsed))
     kept = parsed.filter(F.col("ok") & F.col("id").isNotNull())
     updates = M.latest_per_key(kept).checkpoint(eager=True)
     per_disease = {
         r["disease"]: r["n"] for r in updates.groupBy("disease").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    counts = {d: per_disease.get(d, 0) for d in diseases}
-    touched = sorted(d for d, n in per_disease.items() if d is not None and n > 0)
-    if touched:
-        target = facts.read().filter(F.col("disease").isin(touched))
-        facts.replace_parts(M.upsert(target, updates), touched)
-    return counts
+    if per_disease:
+        upsert_into(facts, updates)
+    return {d: per_disease.get(d, 0) for d in diseases}
 
 
 def ready_paths(ctx: RunContext, paths: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -227,10 +227,7 @@ def upsert_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The facts table after upserting the newest raw row of every key."""
     ctx = RunContext.of(spark, tables_dir)
     table = seeded_facts(ctx)
-    updates = raw_updates(ctx).checkpoint(eager=True)
-    touched = [r[0] for r in updates.select("disease").distinct().collect()]
-    target = table.read().filter(F.col("disease").isin(touched))
-    table.replace_parts(M.upsert(target, updates), touched)
+    upsert_into(table, raw_updates(ctx).checkpoint(eager=True))
     return table.read()
 
 
@@ -259,11 +256,7 @@ def ingest_increment_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = raw_lines(ctx.appends.join(existing, "path", "left_semi"))
     rows = parsed_lines(lines).filter("ok")
     updates = G.gate_updates_compat(rows, ctx.cursors, *ctx.compat_target).select(*FACT_NAMES, "disease")
-    updates = updates.checkpoint(eager=True)
-    touched = [r[0] for r in updates.select("disease").distinct().collect()]
-    if touched:
-        target = facts.read().filter(F.col("disease").isin(touched))
-        facts.replace_parts(M.upsert(target, updates), touched)
+    upsert_into(facts, updates.checkpoint(eager=True))
     return facts.read()
 
 
@@ -271,10 +264,8 @@ def rebuild_facts_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the facts table with the newest row of every key in the whole
     raw zone; malformed lines and rows without an id go to the quarantine."""
     ctx = RunContext.of(spark, tables_dir)
+    parsed = ctx.parsed.checkpoint(eager=True)
     table = facts_table(spark, ctx.workspace_folder("facts"))
-    table.overwrite(raw_updates(ctx))
-    bad = ctx.parsed.filter(~F.col("ok") | F.col("id").isNull())
-    quarantine_table(spark, ctx.workspace_folder("quarantine")).overwrite(
-        bad.select(*QUARANTINE_COLUMNS[:3], F.coalesce("reason", F.lit("null_id")).alias("reason"), "disease")
-    )
+    table.overwrite(M.latest_per_key(parsed.filter(F.col("ok") & F.col("id").isNotNull())))
+    quarantine_table(spark, ctx.workspace_folder("quarantine")).overwrite(rejected(parsed))
     return table.read()

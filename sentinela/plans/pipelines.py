@@ -26,15 +26,15 @@ from sentinela.plans import ingestion as IN
 from sentinela.plans.context import RunContext
 from sentinela.schemas import CURSOR_SCHEMA, DIMENSION_SCHEMA
 from sentinela.sources import landing as L
-from sentinela.sources.table_store import VersionedTable
+from sentinela.sources.stored_tables import StoredTable
 from sentinela.sources.tables import SERVICE_HISTORY
 
 
-def cursor_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, CURSOR_SCHEMA)
+def cursor_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, root, CURSOR_SCHEMA)
 
 
-def ensure_cursor_table(table: VersionedTable, initial: DataFrame | None = None) -> None:
+def ensure_cursor_table(table: StoredTable, initial: DataFrame | None = None) -> None:
     """Create the cursor table when absent: empty, or holding ``initial``."""
     if not table.exists():
         spark = table.spark
@@ -60,7 +60,7 @@ def progress_in_year_order(answers: DataFrame) -> DataFrame:
 
 @dataclass
 class CollectResult:
-    cursors: VersionedTable
+    cursors: StoredTable
     answers: DataFrame
     landed: DataFrame
     outcomes: DataFrame
@@ -68,7 +68,7 @@ class CollectResult:
 
 def collect(
     ctx: RunContext,
-    cursors: VersionedTable,
+    cursors: StoredTable,
     landing_root: str,
     log_root: str,
     run_id: str | None = None,
@@ -117,7 +117,7 @@ def collect(
     return CollectResult(cursors, answers, landed, outcomes)
 
 
-def seeded_cursors(ctx: RunContext) -> VersionedTable:
+def seeded_cursors(ctx: RunContext) -> StoredTable:
     """A cursor table in a fresh work folder holding the input cursors."""
     table = cursor_table(ctx.spark, ctx.workspace_folder("cursors"))
     ensure_cursor_table(table, ctx.cursors)
@@ -135,7 +135,7 @@ def load_municipality_dimension(spark: SparkSession, tables_dir: str) -> DataFra
     """Load every report export into the municipality dimension, replacing
     it whole; lines that are not records go to a rejects table."""
     ctx = RunContext.of(spark, tables_dir)
-    dim = VersionedTable(spark, ctx.workspace_folder("dimension"), DIMENSION_SCHEMA)
+    dim = StoredTable(spark, ctx.workspace_folder("dimension"), DIMENSION_SCHEMA)
     dim.overwrite(D.conform_dimension(ctx.report_lines))
     rejects = D.report_rejects(ctx.report_lines)
     rejects.write.parquet(ctx.workspace_folder("dimension-rejects"))
@@ -180,7 +180,7 @@ def collect_until_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = seeded_cursors(ctx)
     landing, log = run_folders(ctx)
     while True:
-        before = table.read()
+        before = table.read().checkpoint(eager=True)
         collect(ctx, table, landing, log)
         after = table.read()
         stale = C.stale_keys(C.cursor_lookup(ctx.scope_keys(), C.latest_cursors(after), ctx.first_year), ctx.target)

@@ -6,9 +6,9 @@
 * Cursor progress keeps the outcome of every request and reduces all of them
   with each micro-batch, by the rule of the batch job.
 * Ingestion re-reads the raw files a micro-batch touched, keeps their
-  parsed rows (replacing those of earlier batches) and recomputes only the
-  keys whose rows changed, from those rows and the facts the stream started
-  from. The winner of a key therefore never depends on batch boundaries or
+  parsed lines (replacing those of earlier batches) and recomputes only the
+  keys whose rows changed, from those lines and the facts the stream started
+  from. It rewrites only the diseases and years that these belong to. The winner of a key therefore never depends on batch boundaries or
   arrival order, and a line completed by a later write replaces the partial
   line an earlier batch saw.
 """
@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentinela.functions.keys import path_disease, path_year
 from sentinela.operators import cursors as C
 from sentinela.operators import merging as M
 from sentinela.operators.fetching import body_lines, reduce_progress
+from sentinela.plans.ingestion import facts_table, rejected
 from sentinela.schemas import FACT_NAMES, FACTS_TABLE_SCHEMA
 from sentinela.sources.landing import LANDED_COLUMNS
 from sentinela.sources.raw_zone import parsed_lines, raw_lines
-from sentinela.sources.table_store import VersionedTable
+from sentinela.sources.stored_tables import StoredTable
 
 FACT_OUTPUT = (*FACT_NAMES, "disease")
 
@@ -87,7 +89,7 @@ def land_response_stream(responses: DataFrame, landing_root: str, checkpoint: st
 OUTCOME_COLUMNS = ["request_id", "geocode", "disease", "ey_start", "ew_end", "status", "requested_at"]
 
 
-def cursor_progress_stream(responses: DataFrame, cursors: VersionedTable, checkpoint: str) -> None:
+def cursor_progress_stream(responses: DataFrame, cursors: StoredTable, checkpoint: str) -> None:
     """Apply each micro-batch of answers to the cursor table.
 
     The outcomes of all requests are kept beside the checkpoint, each batch in
@@ -98,7 +100,7 @@ def cursor_progress_stream(responses: DataFrame, cursors: VersionedTable, checkp
     """
     spark = cursors.spark
     start, outcomes = f"{checkpoint}-start", f"{checkpoint}-outcomes"
-    first = VersionedTable(spark, start, cursors.schema)
+    first = StoredTable(spark, start, cursors.schema)
     if not first.exists():
         first.overwrite(C.latest_cursors(cursors.read()))
 
@@ -123,53 +125,40 @@ def cursor_progress_stream(responses: DataFrame, cursors: VersionedTable, checkp
 
 # ingestion --------------------------------------------------------------------------
 
-RAW_ROWS_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line_at", T.TimestampNTZType()),
-    ]
-    + list(FACTS_TABLE_SCHEMA.fields)
-)
+LINE_SCHEMA = T.StructType().add("path", "string").add("line_no", "integer").add("line", "string").add("line_at", T.TimestampNTZType())
+LINES_SCHEMA = T.StructType([*LINE_SCHEMA.add("ok", "boolean").add("reason", "string"), *FACTS_TABLE_SCHEMA])
 
 
 @dataclass
 class StreamTables:
     """What a streaming ingest maintains, all under one folder.
 
-    ``base`` holds the facts as they were when the stream started, ``rows``
-    the well-formed rows of every raw file seen so far (a file's rows are
-    replaced whenever the file changes), ``facts`` the current facts and
-    ``quarantine`` the rejected lines of every file seen.
+    ``base`` holds the facts as they were when the stream started, ``lines``
+    the parsed lines of every raw file seen so far, good and rejected ones (a
+    file's lines are replaced whenever the file changes), and ``facts`` the
+    current facts. All are stored by disease and year.
     """
 
-    base: VersionedTable
-    rows: VersionedTable
-    facts: VersionedTable
-    quarantine: VersionedTable
+    base: StoredTable
+    lines: StoredTable
+    facts: StoredTable
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, facts: DataFrame) -> "StreamTables":
-        q_schema = T.StructType(
-            [
-                T.StructField("path", T.StringType()),
-                T.StructField("line_no", T.IntegerType()),
-                T.StructField("line", T.StringType()),
-                T.StructField("reason", T.StringType()),
-                T.StructField("disease", T.StringType()),
-            ]
-        )
-        t = cls(
-            VersionedTable(spark, f"{root}/base", FACTS_TABLE_SCHEMA, part_column="disease"),
-            VersionedTable(spark, f"{root}/rows", RAW_ROWS_SCHEMA, part_column="disease"),
-            VersionedTable(spark, f"{root}/facts", FACTS_TABLE_SCHEMA, part_column="disease"),
-            VersionedTable(spark, f"{root}/quarantine", q_schema, part_column="disease"),
-        )
+        """Open the tables under ``root``; those that a first or a stopped
+        start has not made yet begin with ``facts``."""
+        file_parts = (F.col("disease"), path_year(F.col("path")))
+        t = cls(facts_table(spark, f"{root}/base"), StoredTable(spark, f"{root}/lines", LINES_SCHEMA, file_parts), facts_table(spark, f"{root}/facts"))
         if not t.base.exists():
             t.base.overwrite(facts)
+        if not t.facts.exists():
             t.facts.overwrite(t.base.read())
         return t
 
+    def quarantine(self) -> DataFrame:
+        """Rejected lines of every file seen."""
+        return rejected(self.lines.read())
+
 
 def winners_for(keys: DataFrame, rows: DataFrame, base: DataFrame) -> DataFrame:
     """Facts rows of ``keys`` from the raw rows and the starting facts.
@@ -197,8 +186,8 @@ def ingest_stream(appends: DataFrame, read_all_appends, tables: StreamTables, ch
 
     ``read_all_appends()`` returns the append log as a batch frame. Each
     micro-batch re-reads the files it touched, so a line spanning writes of
-    different batches comes out whole; it replaces those files' rows and
-    rejects, and recomputes only the keys whose rows changed. The facts then
+    different batches comes out whole; it replaces those files' lines and
+    recomputes only the keys whose rows changed. The facts then
     depend on the raw files seen, never on batch boundaries or arrival order.
     """
     key = ["disease", "id"]
@@ -206,31 +195,23 @@ def ingest_stream(appends: DataFrame, read_all_appends, tables: StreamTables, ch
     def merge(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("path").distinct().checkpoint(eager=True)
         files = read_all_appends().join(touched, "path", "left_semi")
-        parsed = parsed_lines(raw_lines(files)).checkpoint(eager=True)
-        bad = parsed.filter(~F.col("ok") | F.col("id").isNull()).select(
-            "path", "line_no", "line", F.coalesce("reason", F.lit("null_id")).alias("reason"), "disease"
-        )
-        new_rows = parsed.filter(F.col("ok") & F.col("id").isNotNull()).select(*RAW_ROWS_SCHEMA.fieldNames())
-        old_rows = tables.rows.read()
-        old_touched = old_rows.join(touched, "path", "left_semi")
-        affected = old_touched.select(*key).unionByName(new_rows.select(*key)).distinct().checkpoint(eager=True)
-        diseases = sorted({r[0] for r in affected.select("disease").distinct().collect() if r[0] is not None})
-
-        rows_next = old_rows.join(touched, "path", "left_anti").unionByName(new_rows)
-        rows_next = rows_next.filter(F.col("disease").isin(diseases)).checkpoint(eager=True)
-        old_bad = tables.quarantine.read()
-        tables.quarantine.overwrite(old_bad.join(touched, "path", "left_anti").unionByName(bad).checkpoint(eager=True))
-        if not diseases:
-            return
-
-        base = tables.base.read()
-        current = tables.facts.read().filter(F.col("disease").isin(diseases))
-        fresh = winners_for(affected, rows_next, base)
-        facts_next = current.join(affected, key, "left_anti").unionByName(fresh).checkpoint(eager=True)
+        parsed = parsed_lines(raw_lines(files)).select(*LINES_SCHEMA.fieldNames()).checkpoint(eager=True)
+        # a line never leaves its file, so these partitions hold all earlier lines of the files
+        file_parts = tables.lines.parts_of(touched.select("path", path_disease(F.col("path")).alias("disease")))
+        stored = tables.lines.read(file_parts)
+        good = F.col("ok") & F.col("id").isNotNull()
+        old_keys = stored.join(touched, "path", "left_semi").where(good).select(*key)
+        affected = old_keys.unionByName(parsed.where(good).select(*key)).distinct().checkpoint(eager=True)
+
+        lines_next = stored.join(touched, "path", "left_anti").unionByName(parsed).checkpoint(eager=True)
+        parts = tables.facts.parts_of(affected)
+        rows = tables.lines.read().where(good).join(touched, "path", "left_anti").unionByName(parsed.where(good))
+        fresh = winners_for(affected, rows, tables.base.read(parts))
+        facts_next = tables.facts.read(parts).join(affected, key, "left_anti").unionByName(fresh)
         # facts first: a batch that is repeated after a stop must still find
         # the keys that its files held before
-        tables.facts.replace_parts(facts_next, diseases)
-        tables.rows.replace_parts(rows_next, diseases)
+        tables.facts.replace(facts_next, parts)
+        tables.lines.replace(lines_next, file_parts)
 
     query = (
         appends.writeStream.option("checkpointLocation", checkpoint)

@@ -18,6 +18,7 @@ from sentinela.plans import streams
 from sentinela.plans.context import RunContext
 from sentinela.schemas import APPEND_SCHEMA, RESPONSE_SCHEMA
 from sentinela.sources import landing as L
+from sentinela.sources.stored_tables import StoredTable
 from sentinela.streaming import jobs as SJ
 
 
@@ -55,6 +56,32 @@ def test_ingest_stream_batches_and_restart(spark):
     assert facts_rows(SJ.stream_facts_view(tables)) == expected
 
 
+def test_ingest_stream_survives_a_stop_after_any_table_write(spark, tmp_path, monkeypatch):
+    """Stops come at many points, those of the first start included."""
+    ctx = RunContext.of(spark, data_dir("odd"))
+    expected = facts_rows(streams.ingest_stream(spark, data_dir("odd")))
+    src, root, ckpt = (str(tmp_path / x) for x in ("src", "tables", "ckpt"))
+    split_into_files(ctx.appends, "appended_at", 1, src)
+    writes = {"left": 0}
+    for name in ("_write", "_note"):
+        def stopping(table, *args, _real=getattr(StoredTable, name), **options):
+            _real(table, *args, **options)
+            writes["left"] -= 1
+            if writes["left"] == 0:
+                raise RuntimeError("stopped")
+        monkeypatch.setattr(StoredTable, name, stopping)
+    for attempt in range(1, 99):
+        writes["left"] = 2 + attempt // 3
+        try:
+            tables = SJ.StreamTables.create(spark, root, ctx.facts)
+            stream = SJ.stream_files(spark, src, APPEND_SCHEMA, max_files=1)
+            SJ.ingest_stream(stream, lambda: spark.read.schema(APPEND_SCHEMA).parquet(src), tables, ckpt)
+            break
+        except Exception as error:
+            assert "stopped" in str(error)
+    assert attempt > 3 and facts_rows(SJ.stream_facts_view(tables)) == expected
+
+
 def test_cursor_stream_equals_batch(spark):
     ctx = RunContext.of(spark, data_dir("odd"))
     src = tempfile.mkdtemp(prefix="responses-src-")
@@ -84,24 +111,25 @@ def test_landing_stream_lands_once(spark):
 
 
 def test_batch_ingest_skips_diseases_without_rows(spark):
-    """A disease with nothing to load keeps its stored version."""
+    """Diseases and years with nothing to load keep their files."""
     ctx = RunContext.of(spark, data_dir("sf0.01"))
     facts = IN.seeded_facts(ctx)
-    before = facts.current_parts()
-    lines = IN.ready_lines(ctx, ctx.appends.filter(F.col("path").startswith("zika/")), ctx.cursors)
+    before = set(facts.read().inputFiles())
+    lines = IN.ready_lines(ctx, ctx.appends.filter(F.col("path").rlike("^zika/.*-2025.csv")), ctx.cursors)
     counts = IN.ingest_lines(lines, facts, None, ctx.diseases)
-    after = facts.current_parts()
+    after = set(facts.read().inputFiles())
     assert counts["dengue"] == 0 and counts["chikungunya"] == 0 and counts["zika"] > 0
-    assert after["dengue"] == before["dengue"] and after["zika"] != before["zika"]
+    rewritten = {"/".join(f.split("/")[-3:-1]) for f in before ^ after}
+    assert rewritten == {"part_name=p_zika/part_year=2025"}
 
 
 def test_ingest_with_no_ready_files_changes_nothing(spark):
     """No ready file at all: nothing is read, written or quarantined."""
     ctx = RunContext.of(spark, data_dir("sf0.01"))
     facts = IN.seeded_facts(ctx)
-    before = facts.current_parts()
+    before = facts.read().inputFiles()
     no_cursor_ready = ctx.cursors.withColumn("ano_ultima_coleta", F.lit(2099))
     lines = IN.ready_lines(ctx, ctx.appends, no_cursor_ready)
     counts = IN.ingest_lines(lines, facts, None, ctx.diseases)
     assert counts == {"dengue": 0, "zika": 0, "chikungunya": 0}
-    assert facts.current_parts() == before
+    assert facts.read().inputFiles() == before
