@@ -15,6 +15,7 @@ from sentinela.operators import cursors as C
 from sentinela.operators import gating as G
 from sentinela.operators import manifest as MF
 from sentinela.operators import merging as M
+from sentinela.operators.repair import recovered_records
 from sentinela.plans.context import RunContext
 from sentinela.schemas import FACT_NAMES, FACTS_TABLE_SCHEMA
 from sentinela.sources.landing import landed_raw_lines
@@ -269,3 +270,25 @@ def rebuild_facts_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     table.overwrite(M.latest_per_key(parsed.filter(F.col("ok") & F.col("id").isNotNull())))
     quarantine_table(spark, ctx.workspace_folder("quarantine")).overwrite(rejected(parsed))
     return table.read()
+
+
+def repair_lost_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the raw zone that strict reading loses or misreads.
+
+    They are upserted into the facts unless the stored row has a newer model
+    version; records that still fail go to the quarantine.
+    """
+    ctx = RunContext.of(spark, tables_dir)
+    found, failed = recovered_records(raw_lines(ctx.appends).checkpoint(eager=True))
+    found = found.checkpoint(eager=True)
+    quarantine_table(spark, ctx.workspace_folder("quarantine")).overwrite(failed)
+    upsert_newer(seeded_facts(ctx), M.latest_per_key(found.where("id is not null")))
+    return found.select("path", "line_no", "record_no", *FACT_NAMES, "disease")
+
+
+def upsert_newer(facts: StoredTable, updates: DataFrame) -> None:
+    """Upsert the rows whose key has no stored row of a newer model version."""
+    parts = facts.parts_of(updates)
+    stored = facts.read(parts).groupBy("disease", "id").agg(F.max("versao_modelo").alias("stored"))
+    newer = F.col("stored").isNotNull() & (F.col("versao_modelo").isNull() | (F.col("stored") > F.col("versao_modelo")))
+    upsert_into(facts, updates.join(stored, ["disease", "id"], "left").where(~newer).drop("stored").checkpoint(eager=True))

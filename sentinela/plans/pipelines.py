@@ -75,8 +75,10 @@ def collect(
     write_cursors: bool = True,
     transport=None,
     recorded: DataFrame | None = None,
+    places: DataFrame | None = None,
 ) -> CollectResult:
-    """One collection run over every key in scope.
+    """One collection run over every key in scope: those of ``places``, or of
+    the report's places in the state when not given.
 
     Plans the missing weeks from the cursor table, fetches each request once
     (the answers are written before anything reads them), writes the outcome
@@ -88,7 +90,8 @@ def collect(
     spark = ctx.spark
     run_id = run_id or uuid.uuid4().hex[:12]
     current = C.latest_cursors(cursors.read())
-    lookup = C.cursor_lookup(ctx.scope_keys(), current, ctx.first_year)
+    keys = ctx.scope_keys() if places is None else D.key_grid(places, ctx.diseases)
+    lookup = C.cursor_lookup(keys, current, ctx.first_year)
     plan = P.plan_requests(C.stale_keys(lookup, ctx.target), ctx.target, ctx.first_year)
     params = FE.with_request_ids(P.request_params(plan), run_id)
 

@@ -11,6 +11,7 @@ from sentinela.plans.pipelines import seeded_cursors
 from sentinela.schemas import APPEND_SCHEMA, RESPONSE_SCHEMA
 from sentinela.sources import landing as L
 from sentinela.sources import tables as TB
+from sentinela.streaming import alerts as AL
 from sentinela.streaming import jobs as SJ
 
 
@@ -55,3 +56,14 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         ctx.workspace_folder("checkpoint"),
     )
     return SJ.stream_facts_view(tables)
+
+
+def surge_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag estimated cases in the answers table, read as a stream, that more
+    than doubled against the stored weeks before."""
+    ctx = RunContext.of(spark, tables_dir)
+    alerts = AL.alerts_table(spark, ctx.workspace_folder("alerts"))
+    AL.surge_alert_stream(
+        _table_stream(ctx, TB.RESPONSES, RESPONSE_SCHEMA), AL.stored_weeks(ctx.facts), alerts, ctx.workspace_folder("checkpoint")
+    )
+    return alerts.read()
