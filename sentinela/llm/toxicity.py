@@ -17,11 +17,11 @@ two into a probability.
 
 Labelled rows are a bounded sample (``LABELLED`` of each class); all their words
 count. A letter is evidence only where labelled texts have it after the same
-bytes, so unknown words decide nothing. Of the shorter endings the models hold
-just those that can follow there, which loses nothing and bounds what is broadcast. Every text is scored whole.
-Null and empty texts have no evidence and get the score that the regression gives
-to none. Equal texts get equal scores; repeated rows of one document count as
-often as they occur. An empty table gives an empty result.
+bytes, so unknown words decide nothing. Only shorter endings that can follow
+there are gathered, and one number for each longest ending is broadcast. Every
+text is scored whole. Null and empty texts have no evidence and get the score that
+the regression gives to none. Equal texts get equal scores; repeated rows of one
+document count as often as they occur. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -102,21 +102,24 @@ class Counts:
 
 @dataclass
 class Model:
-    shared: list[Counts]
-    ordinary: Counts
-    toxic: Counts
+    """The longest endings of labelled texts, sorted, and for each the log of how
+    much likelier its last letter is in toxic texts than in ordinary ones."""
+
+    endings: np.ndarray
+    ratio: np.ndarray
     known: dict[bytes, float] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, shared: list[Counts], ordinary: Counts, toxic: Counts) -> Model:
+        shorter = np.full(len(toxic.grams), 1 / 256)
+        for size, counts in enumerate(shared, 1):
+            shorter = counts.probability(toxic.grams & np.uint64((1 << 8 * size) - 1), shorter)
+        return cls(toxic.grams, np.log(toxic.probability(toxic.grams, shorter)) - np.log(ordinary.probability(toxic.grams, shorter)))
+
     def word_evidence(self, words: list[bytes]) -> np.ndarray:
         """The log-likelihood ratio of each word."""
         word, codes = endings(words)
-        counted = np.flatnonzero(_find(self.toxic.grams, codes[-1]) < len(self.toxic.grams))
-        shorter = np.full(len(counted), 1 / 256)
-        for counts, code in zip(self.shared, codes):
-            shorter = counts.probability(code[counted], shorter)
-        longest = codes[-1][counted]
-        ratio = np.log(self.toxic.probability(longest, shorter)) - np.log(self.ordinary.probability(longest, shorter))
-        return np.bincount(word[counted], ratio, len(words))
+        return np.bincount(word, np.append(self.ratio, 0)[_find(self.endings, codes[-1])], len(words))
 
     def ratios(self, words: pa.Array) -> np.ndarray:
         """``word_evidence`` of different words, of which known ones are looked up."""
@@ -204,10 +207,9 @@ def fit_spelling(docs: DataFrame, labelled: DataFrame) -> Model:
     use = longest_endings(word_use(labelled)).toArrow()
     codes = column(use, "ending").view(np.uint64)
     ordinary, toxic = (Counts.of(codes, column(use, c), DISCOUNT) for c in ("ordinary", "toxic"))
-    toxic.grams, toxic.begins = ordinary.grams, ordinary.begins  # equal, so they travel once
     shared = shorter_endings(text_words(docs), toxic.begins).toArrow()
     size, ending, n = column(shared, "size"), column(shared, "ending").view(np.uint64), column(shared, "n")
-    return Model([Counts.of(ending[size == k], n[size == k], SHARED_DISCOUNT) for k in range(1, ORDER)], ordinary, toxic)
+    return Model.of([Counts.of(ending[size == k], n[size == k], SHARED_DISCOUNT) for k in range(1, ORDER)], ordinary, toxic)
 
 
 def regression(evidence: np.ndarray, toxic: np.ndarray, steps: int = 50) -> np.ndarray:
