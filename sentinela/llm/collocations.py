@@ -43,7 +43,7 @@ TOP = 2000
 SHARE = 50  # per cent of a phrase's occurrences in a longer one that leave it out
 BITS = 1 << 26
 KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
-PORTION = 8 << 20
+PORTION = 3 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
