@@ -43,7 +43,7 @@ TOP = 2000
 SHARE = 50  # per cent of a phrase's occurrences in a longer one that leave it out
 BITS = 1 << 26
 KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
-PORTION = 3 << 20
+PORTION = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,6 +128,7 @@ def phrase_counts(docs: DataFrame, size: int, choose=None) -> DataFrame:
                     words = split_words(texts, KINDS)
                     if len(words.code) >= size:
                         yield in_portion(lang, words)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return texts.mapInArrow(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
