@@ -71,8 +71,14 @@ def conform_dimension(lines: DataFrame) -> DataFrame:
     header fields and an integer place code; names are kept exactly as
     written, quotes removed. Repeated records give repeated rows.
     """
+    return _dimension_records(lines).select("cod_uf", "uf", "cod_municipio", "municipio")
+
+
+def _dimension_records(lines: DataFrame) -> DataFrame:
     rec = _with_dimension_fields(lines)
     return rec.filter(_loads(rec)).select(
+        "file_name",
+        "line_no",
         int_text(F.col("raw_cod_uf")).alias("cod_uf"),
         F.col("raw_uf").alias("uf"),
         int_text(F.col("raw_cod_municipio")).alias("cod_municipio"),
@@ -80,6 +86,13 @@ def conform_dimension(lines: DataFrame) -> DataFrame:
     )
 
 
+def place_names(lines: DataFrame) -> DataFrame:
+    """``cod_municipio``, ``municipio`` and ``uf``, once for each place: the names of
+    its first record, as they are written."""
+    first = F.min(F.struct("file_name", "line_no", "municipio", "uf")).alias("r")
+    return _dimension_records(lines).groupBy("cod_municipio").agg(first).select("cod_municipio", "r.municipio", "r.uf")
+
+
 def report_rejects(lines: DataFrame) -> DataFrame:
     """Non-blank lines after the header that cannot become dimension rows.
 

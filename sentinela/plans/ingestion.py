@@ -15,6 +15,7 @@ from sentinela.operators import cursors as C
 from sentinela.operators import gating as G
 from sentinela.operators import manifest as MF
 from sentinela.operators import merging as M
+from sentinela.operators.history import fact_history
 from sentinela.operators.repair import recovered_records
 from sentinela.plans.context import RunContext
 from sentinela.schemas import FACT_NAMES, FACTS_TABLE_SCHEMA
@@ -36,6 +37,12 @@ def facts_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, FACTS_TABLE_SCHEMA, fact_parts())
 
 
+def history_table(spark: SparkSession, path: str) -> StoredTable:
+    """Every state of the weekly facts, by disease and year."""
+    spans = T.StructType().add("valid_from", "timestamp_ntz").add("valid_to", "timestamp_ntz")
+    return StoredTable(spark, path, T.StructType([*FACTS_TABLE_SCHEMA, *spans]), fact_parts())
+
+
 def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, QUARANTINE_SCHEMA)
 
@@ -272,6 +279,15 @@ def rebuild_facts_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def facts_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that the facts went through as the raw zone grew, written as
+    a table; ``operators.history.facts_on`` gives those of any moment."""
+    ctx = RunContext.of(spark, tables_dir)
+    table = history_table(spark, ctx.workspace_folder("facts-history"))
+    table.overwrite(fact_history(ctx.raw_rows().where("id is not null")))
+    return table.read()
+
+
 def repair_lost_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the raw zone that strict reading loses or misreads.
 

@@ -1,5 +1,6 @@
 """End-to-end runs: the dimension load, a collection run, a backfill, the
-weekly refresh (collect, then ingest) and landing of recorded answers.
+weekly refresh (collect, then ingest), landing of recorded answers, and asking
+again for weeks that collection never goes back to.
 
 A collection run is one plan for every key at once: plan the missing week
 ranges, fetch each request once and write the answers, log every outcome,
@@ -17,15 +18,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.operators import audits as A
 from sentinela.operators import cursors as C
 from sentinela.operators import dimension as D
 from sentinela.operators import fetching as FE
 from sentinela.operators import merging as M
 from sentinela.operators import planning as P
+from sentinela.operators import revisits as R
+from sentinela.operators import surveillance as V
 from sentinela.plans import ingestion as IN
 from sentinela.plans.context import RunContext
 from sentinela.schemas import CURSOR_SCHEMA, DIMENSION_SCHEMA
 from sentinela.sources import landing as L
+from sentinela.sources.raw_zone import parsed_lines
 from sentinela.sources.stored_tables import StoredTable
 from sentinela.sources.tables import SERVICE_HISTORY
 
@@ -66,6 +71,26 @@ class CollectResult:
     outcomes: DataFrame
 
 
+def service_url(ctx: RunContext) -> str | None:
+    return ctx.spark.conf.get("sentinela.service.url", None)
+
+
+def ask_service(ctx: RunContext, params: DataFrame, path: str, transport=None, recorded: DataFrame | None = None) -> DataFrame:
+    """The answers to ``params``, written at ``path`` before anything reads them, so
+    that each request is sent once. See ``collect`` for who answers."""
+    spark = ctx.spark
+    if transport is None and service_url(ctx):
+        transport = FE.HttpTransport(service_url(ctx))
+    if transport is not None:
+        pace = float(spark.conf.get("sentinela.service.pace", "2"))
+        parallelism = int(spark.conf.get("sentinela.service.parallelism", "4"))
+        fetched = FE.fetch_requests(params, transport, pace, parallelism)
+    else:
+        fetched = FE.recorded_answers(params, ctx.responses if recorded is None else recorded)
+    fetched.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def collect(
     ctx: RunContext,
     cursors: StoredTable,
@@ -95,23 +120,12 @@ def collect(
     plan = P.plan_requests(C.stale_keys(lookup, ctx.target), ctx.target, ctx.first_year)
     params = FE.with_request_ids(P.request_params(plan), run_id)
 
-    answers_root = f"{log_root}/answers/run={run_id}"
-    url = spark.conf.get("sentinela.service.url", None)
-    if transport is None and url:
-        transport = FE.HttpTransport(url)
-    if transport is not None:
-        pace = float(spark.conf.get("sentinela.service.pace", "2"))
-        parallelism = int(spark.conf.get("sentinela.service.parallelism", "4"))
-        fetched = FE.fetch_requests(params, transport, pace, parallelism)
-    else:
-        fetched = FE.recorded_answers(params, ctx.responses if recorded is None else recorded)
-    fetched.write.mode("overwrite").parquet(answers_root)
-    answers = spark.read.parquet(answers_root)
+    answers = ask_service(ctx, params, f"{log_root}/answers/run={run_id}", transport, recorded)
 
     outcomes = FE.split_responses(answers).withColumn("run_id", F.lit(run_id))
     outcomes.write.mode("append").parquet(f"{log_root}/outcomes")
 
-    lines = L.response_lines(answers, within_requested_weeks=transport is None)
+    lines = L.response_lines(answers, within_requested_weeks=transport is None and not service_url(ctx))
     landed = L.land_lines(lines, landing_root, run_id, ctx.now)
 
     if write_cursors:
@@ -218,3 +232,31 @@ def weekly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     IN.ingest_lines(lines, facts, quarantine, ctx.diseases)
     return facts.read()
 
+
+def revisit(ctx: RunContext, rows: DataFrame, facts: StoredTable, landing_root: str, log_root: str, transport=None, recorded: DataFrame | None = None) -> DataFrame:
+    """Ask again for weeks of the scope that are missing from the raw ``rows`` or
+    whose counts may still rise; see ``operators.revisits`` for the result.
+
+    Recovered and revised lines land as new raw files and are upserted into the
+    facts. Cursors stay as they are.
+    """
+    run_id = uuid.uuid4().hex[:12]
+    missing = A.missing_weeks(ctx.latest_cursors(), rows, ctx.first_year)
+    due = R.due_weeks(missing, V.correct_reporting_delay(rows), D.scope_places(ctx.report_lines, ctx.state)).checkpoint(eager=True)
+    params = FE.with_request_ids(P.request_params(R.revisit_plan(due)), run_id)
+    answers = ask_service(ctx, params, f"{log_root}/answers/run={run_id}", transport, recorded)
+    found = R.revisit_outcomes(due, answers, facts.read()).checkpoint(eager=True)
+    lines = found.where(F.col("outcome").isin(*R.LANDING)).select(*L.LANDED_COLUMNS)
+    landed = parsed_lines(L.landed_raw_lines(L.land_lines(lines, landing_root, run_id, ctx.now)))
+    IN.upsert_newer(facts, M.latest_per_key(landed.where("ok")).checkpoint(eager=True))
+    return found
+
+
+def revisit_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks that collection never goes back to, asked for again, and what came of it."""
+    ctx = RunContext.of(spark, tables_dir)
+    rows = ctx.raw_rows().checkpoint(eager=True)
+    facts = IN.facts_table(spark, ctx.workspace_folder("facts"))
+    facts.overwrite(M.latest_per_key(rows.where("id is not null")))
+    found = revisit(ctx, rows, facts, *run_folders(ctx), recorded=ctx.table(SERVICE_HISTORY))
+    return found.select("disease", "id", "outcome", "versao_modelo", "casos", "casos_before")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sentinela.operators import surveillance as V
+from sentinela.operators.panel import weekly_panel
 from sentinela.operators.audits import expired_files
 
 PLACE = 3100104
@@ -55,3 +56,35 @@ def test_only_old_files_without_a_reference_expire(spark):
     log = spark.createDataFrame(log, "action_id long, committed_at timestamp_ntz, action string, file_path string")
     files = spark.createDataFrame([(f, 10, ago(900)) for f in ("kept", "gone", "recent", "never")], "file_path string, size_bytes long, modified_at timestamp_ntz")
     assert sorted(r.file_path for r in expired_files(log, files, now).collect()) == ["gone", "never"]
+
+
+def test_estimates_are_judged_by_the_final_count(spark):
+    day = dt.date(2026, 1, 4)
+    versions = [(7, 5, 18.0, 10, 20), (8, 6, 30.0, 21, 40), (70, 20, 20.0, 20, 20)]
+    rows = [("zika", 1, day, day + dt.timedelta(age), casos, est, low, high) for age, casos, est, low, high in versions]
+    rows += [("zika", 2, day, day + dt.timedelta(7), 1, 1.0, 1, 1), ("zika", 1, day, day + dt.timedelta(14), 9, None, 1, 1)]
+    rows = [(*r, dt.datetime(2026, 5, 1), 2, "zika/1-2026.csv") for r in [*rows, rows[0]]]
+    schema = "disease string, id long, data_ini_SE date, versao_modelo date, casos int, casos_est float, cases_est_min int, cases_est_max int, line_at timestamp_ntz, line_no int, path string"
+    got = V.nowcast_accuracy(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r) for r in got] == [("zika", 1, 2, 0.5, 6.0, 14.5)]
+
+
+def test_a_place_two_weeks_ahead_of_its_state(spark):
+    wave = [(i * i * 7) % 31 + 1.0 for i in range(30)]
+    rows = [("zika", place * 1_000_000 + 202601 + n, wave[n + ahead], 100.0) for place, ahead in ((PLACE, 2), (PLACE + 1, 0), (PLACE + 2, 0)) for n in range(25)]
+    rows += [("zika", 3500000 * 1_000_000 + 202601 + n, wave[n], 100.0) for n in range(25)]  # alone in its state
+    facts = spark.createDataFrame(rows, "disease string, id long, casos_est float, pop float")
+    got = {r.cod_municipio: tuple(r)[2:] for r in V.sentinel_places(facts, max_lag=3, least_weeks=20).collect()}
+    assert got[PLACE] == (2, 1.0) and set(got) == {PLACE, PLACE + 1, PLACE + 2}
+    assert V.sentinel_places(facts, max_lag=3, least_weeks=26).count() == 0
+
+
+def test_panel_shows_gaps_and_composes_names(spark):
+    rows = [("zika", PLACE * 1_000_000 + 202552, 1.0, 2.0, 3), ("dengue", 3500000 * 1_000_000 + 202601, None, 4.0, None)]
+    facts = spark.createDataFrame(rows, "disease string, id long, casos_est float, Rt float, nivel int")
+    names = spark.createDataFrame([(PLACE, " Abade\u0301 ", None), (7, "x", "y")], "cod_municipio int, municipio string, uf string")
+    got = {(r.cod_municipio, r.SE): r for r in weekly_panel(facts, names, ("dengue", "zika")).collect()}
+    assert set(got) == {(p, w) for p in (PLACE, 3500000, 7) for w in (202552, 202553, 202601)}
+    assert tuple(got[PLACE, 202552]) == (PLACE, "Abad\u00e9", None, 202552, None, None, None, 1.0, 2.0, 3)
+    assert got[3500000, 202601].dengue_Rt == 4.0 and got[3500000, 202601].municipio is None
+    assert weekly_panel(facts.limit(0), names, ("dengue",)).count() == 0
