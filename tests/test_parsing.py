@@ -53,3 +53,10 @@ def test_float_forms(spark):
 def test_wrong_field_count(spark, line):
     r = parse(spark, line)
     assert not r.ok and r.reason == "fields"
+
+
+def test_a_good_line_takes_one_pattern_test(spark, capsys):
+    """Testing each of the 30 fields costs three times as much over a whole raw zone."""
+    parse_fact_lines(spark.createDataFrame([(GOOD,)], "line string")).explain()
+    plan = capsys.readouterr().out
+    assert 1 <= plan.count("RLIKE") <= 4
