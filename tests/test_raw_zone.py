@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sentinela.schemas import APPEND_SCHEMA
-from sentinela.sources.raw_zone import file_headers, raw_lines
+from sentinela.sources.raw_zone import chunk_offsets, file_headers, raw_lines
 
 
 def brute_lines(appends):
@@ -66,6 +66,16 @@ def test_hand_made_writes(spark):
     }
 
 
+def test_only_writes_after_an_open_end_continue_a_line(spark):
+    """The others' lines are whole and need no regrouping, within an hour and across hours."""
+    t, path = dt.datetime(2025, 6, 1, 8), "dengue/3100000-2025.csv"
+    texts = ["head\nrow1\n", "row2\nro", "w3\n", "row4\n", "row5", "\nrow6\n"]
+    appends = [(i, path, t + dt.timedelta(minutes=25 * i), text) for i, text in enumerate(texts)]
+    writes = chunk_offsets(spark.createDataFrame(appends, APPEND_SCHEMA)).orderBy("append_id").collect()
+    assert [w.continues for w in writes] == [False, False, True, False, False, True]
+    assert [w.lf_before for w in writes] == [0, 2, 3, 4, 5, 5]
+
+
 def test_one_hot_file_with_many_segments(spark):
     """One file written 600 times over 300 hours, many writes unterminated."""
     rng = random.Random(7)
