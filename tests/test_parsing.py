@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from sentinela.functions.parsing import parse_fact_lines
+from sentinela.functions.parsing import judge_fact_lines, parse_fact_lines, typed_facts
+from sentinela.schemas import FACT_NAMES
 
 # A made-up well-formed data line (30 fields).
 GOOD = "2021-01-03,202101,0.5,0,1,7,0.3355,0,0,1,1100000202101,2025-06-01,1,1.11219,14591,24.614,85.713,3,1,0,67.713,44.641,29.385,35.542,0,0,0,0,0,0"
@@ -60,3 +61,21 @@ def test_a_good_line_takes_one_pattern_test(spark, capsys):
     parse_fact_lines(spark.createDataFrame([(GOOD,)], "line string")).explain()
     plan = capsys.readouterr().out
     assert 1 <= plan.count("RLIKE") <= 4
+
+
+def test_verdicts_without_typing_agree(spark):
+    """Made-up lines at the edge of what their columns hold."""
+    odd = {
+        "id": ("", "+5", "9223372036854775807", "9223372036854775808", "0000000000000000000000012", "1.0", "NA"),
+        "casos": ("2147483647", "2147483648", "0000000000012", "-"),
+        "versao_modelo": ("", "2023-02-29", "2024-02-29", "2023-04-31", "2023-12-31", "2023-13-01", "2023-1-1"),
+        "pop": ("1e999", "1.", ".5", "NaN", "1f"),
+    }
+    lines = [",".join(value if n == name else own for n, own in zip(FACT_NAMES, GOOD.split(","))) for name in odd for value in odd[name]]
+    df = spark.createDataFrame([(line,) for line in (*lines, "a", "," * 29, "," * 30)], "line string")
+    names = ("line", "ok", "reason", "id", "versao_modelo")
+    typed = {r.line: tuple(r[n] for n in names[1:]) if r.ok else (r.ok, r.reason, None, None) for r in parse_fact_lines(df).collect()}
+    judged = judge_fact_lines(df)
+    assert {r.line: tuple(r)[1:] for r in judged.select(*names).collect()} == typed
+    good = parse_fact_lines(df).where("ok").select(*FACT_NAMES)
+    assert sorted(map(str, typed_facts(judged.where("ok").select("line")).collect())) == sorted(map(str, good.collect()))
