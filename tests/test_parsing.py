@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from sentinela.functions.parsing import judge_fact_lines, parse_fact_lines, typed_facts
+from sentinela.functions.parsing import fields_of, judge_fact_lines, parse_fact_lines, typed_facts
 from sentinela.schemas import FACT_NAMES
 
 # A made-up well-formed data line (30 fields).
@@ -79,3 +80,6 @@ def test_verdicts_without_typing_agree(spark):
     assert {r.line: tuple(r)[1:] for r in judged.select(*names).collect()} == typed
     good = parse_fact_lines(df).where("ok").select(*FACT_NAMES)
     assert sorted(map(str, typed_facts(judged.where("ok").select("line")).collect())) == sorted(map(str, good.collect()))
+    some = ("id", "pop", "casos")
+    short = judged.where("ok").select(fields_of(F.col("line"), some).alias("line"))
+    assert sorted(map(str, typed_facts(short, some).collect())) == sorted(map(str, good.select(*some).collect()))
