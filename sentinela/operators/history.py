@@ -18,13 +18,13 @@ def fact_history(rows: DataFrame) -> DataFrame:
     ``rows`` are landed rows with ``line_at``, ``line_no`` and ``path``. At any
     moment the current row of a key is the newest model version landed by then
     (null oldest), then the latest landing. Spells run from ``valid_from`` up to
-    ``valid_to``, which is null for the last one. Rows that land at the same
-    moment reduce to the one that wins before keys are gathered, so a key holds
-    one row for each moment at which it landed, however many copies came.
+    ``valid_to``, which is null for the last one. Rows are gathered by key once;
+    sorted by moment, those that land together reduce to the one that wins, and
+    the spells follow from the same order without another shuffle.
     """
     values = [c for c in FACT_NAMES if c != "id"]
     winner = F.max(F.struct("versao_modelo", "line_no", "path", F.struct(*values).alias("fact")))
-    moments = rows.groupBy(*FACT_KEY, "line_at").agg(winner.alias("won"))
+    moments = rows.repartition(*FACT_KEY).groupBy(*FACT_KEY, "line_at").agg(winner.alias("won"))
     in_order = Window.partitionBy(*FACT_KEY).orderBy("line_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     current = F.max(F.struct("won.versao_modelo", "line_at", "won.fact")).over(so_far)

@@ -31,3 +31,9 @@ def test_spells(spark):
     known = lambda moment: sorted((r.id, r.casos) for r in facts_on(history, moment).collect())
     assert known(dt.datetime(2026, 1, 1)) == []
     assert known(day(3)) == [(1, 6)] and known(day(4)) == [(1, None), (2, 1)] and known(day(6)) == [(1, 7), (2, 1)]
+
+
+def test_rows_are_shuffled_once(spark):
+    fields = [f"cast(id as string) :: {f.dataType.simpleString()} as `{f.name}`" for f in FACT_SCHEMA]
+    rows = spark.range(9).selectExpr(*fields, "cast(id as string) as disease", "'f' as path", "2 as line_no", "timestamp_ntz'2026-01-01' + make_interval(0, 0, 0, id::int) as line_at")
+    assert fact_history(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
