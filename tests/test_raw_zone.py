@@ -76,6 +76,15 @@ def test_only_writes_after_an_open_end_continue_a_line(spark):
     assert [w.lf_before for w in writes] == [0, 2, 3, 4, 5, 5]
 
 
+def test_lines_of_chosen_files(spark):
+    t = dt.datetime(2025, 6, 1, 8)
+    appends = [(i, f"zika/{i % 3}-2025.csv", t + dt.timedelta(minutes=25 * i), f"a{i}\nb{i}") for i in range(12)]
+    log = spark.createDataFrame(appends, APPEND_SCHEMA)
+    chosen = spark.createDataFrame([("zika/1-2025.csv",), ("zika/2-2025.csv",), ("zika/9-2025.csv",)], "path string")
+    want = raw_lines(log).where("path <> 'zika/0-2025.csv'").collect()
+    assert sorted(raw_lines(log, paths=chosen).collect()) == sorted(want) and len(want) == 10
+
+
 def test_one_hot_file_with_many_segments(spark):
     """One file written 600 times over 300 hours, many writes unterminated."""
     rng = random.Random(7)
