@@ -77,24 +77,30 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        if self.exists():
-            self._replace(rows, [WHOLE])
-        else:
-            self._write(rows, self.path)
-            self._note([])
-            self._opened = True
+        self.stage(rows)
+        self.publish([WHOLE])
 
     def replace(self, rows: DataFrame, parts: list[Part]) -> None:
         """Replace the partitions ``parts`` by ``rows``, which belong to them; the others stay."""
+        if parts or not self.exists():
+            self.stage(rows)
+            self.publish(parts)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` without changing the table, and return them as written;
+        ``publish`` puts them in. Jobs that need the rows before read them from here."""
+        path = f"{self.path}-next" if self.exists() else self.path
+        self._write(rows, path)
+        return self.spark.read.schema(self._file_schema()).parquet(path).select(*self.schema.fieldNames())
+
+    def publish(self, parts: list[Part]) -> None:
+        """Replace the partitions ``parts`` by the staged rows; a new table takes them as they are."""
         if not self.exists():
-            self.overwrite(rows)
+            self._note([])
+            self._opened = True
         elif parts:
-            self._replace(rows, parts)
-
-    def _replace(self, rows: DataFrame, parts: list[Part]) -> None:
-        self._write(rows, f"{self.path}-next")
-        self._note(parts)
-        self._swap(parts)
+            self._note(parts)
+            self._swap(parts)
 
     def _swap(self, parts: list[Part]) -> None:
         new = self.spark.read.schema(self._file_schema()).parquet(f"{self.path}-next")

@@ -82,6 +82,14 @@ def test_ingest_stream_survives_a_stop_after_any_table_write(spark, tmp_path, mo
     assert attempt > 3 and facts_rows(SJ.stream_facts_view(tables)) == expected
 
 
+def test_first_batch_writes_each_table_once(spark, monkeypatch):
+    written = []
+    real = StoredTable._write
+    monkeypatch.setattr(StoredTable, "_write", lambda table, rows, path, **options: (written.append(path.rsplit("/", 1)[1]), real(table, rows, path, **options)))
+    assert streams.ingest_stream(spark, data_dir("odd")).count() > 0
+    assert sorted(written) == ["base", "facts", "lines"]
+
+
 def test_cursor_stream_equals_batch(spark):
     ctx = RunContext.of(spark, data_dir("odd"))
     src = tempfile.mkdtemp(prefix="responses-src-")
