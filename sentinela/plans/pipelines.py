@@ -255,8 +255,11 @@ def revisit(ctx: RunContext, rows: DataFrame, facts: StoredTable, landing_root:
 def revisit_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weeks that collection never goes back to, asked for again, and what came of it."""
     ctx = RunContext.of(spark, tables_dir)
-    rows = ctx.raw_rows().checkpoint(eager=True)
+    # lines stay text but for the columns that tell which weeks are due
+    rows = ctx.parsed.where("ok").select(
+        "path", "line_no", "line_at", "line", "ok", "data_ini_SE", "SE", "casos", "id", "versao_modelo", "disease"
+    ).checkpoint(eager=True)
     facts = IN.facts_table(spark, ctx.workspace_folder("facts"))
-    facts.overwrite(M.latest_per_key(rows.where("id is not null")))
+    facts.overwrite(M.latest_lines(rows))
     found = revisit(ctx, rows, facts, *run_folders(ctx), recorded=ctx.table(SERVICE_HISTORY))
     return found.select("disease", "id", "outcome", "versao_modelo", "casos", "casos_before")
