@@ -56,6 +56,13 @@ def test_odd_lines(spark):
     assert {(r.path[5], r.line_no, r.record_no) for r in bad.collect()} >= {("1", 3, 1), ("1", 5, 1), ("1", 7, 1)}
 
 
+def test_records_are_read_once(spark):
+    """Both frames come from stored records, not from reading the lines again."""
+    frame = spark.createDataFrame([("zika/1-2026.csv", 2, "x", None)], "path string, line_no int, line string, line_at timestamp_ntz")
+    for found in recovered_records(frame):
+        assert "from_csv" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_newer_stored_versions_stay(spark):
     facts = IN.seeded_facts(RunContext.of(spark, data_dir("odd")))
     stored = facts.read().where("id is not null and versao_modelo is not null").dropDuplicates(["disease", "id"]).limit(4).collect()
